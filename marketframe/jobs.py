@@ -10,6 +10,7 @@ ends on that day's anchor Sunday.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,13 @@ from marketframe.operators import filters as flt
 from marketframe.operators import joins
 from marketframe.operators import resample as rs
 from marketframe.operators import windows as win
+from marketframe.plans import ingest as ing
+from marketframe.plans import maintenance as mt
 from marketframe.plans import ranking as rk
+from marketframe.plans.store import MarketStore
+from marketframe.session import checkpoint_root
+from marketframe.sources import klines as kl
+from marketframe.sources import listings as ls
 from marketframe.sources import tables as tb
 
 QUOTE = "BTC"
@@ -293,3 +300,84 @@ def resample_1d_to_1mo(spark, folder):
 
 def resample_1m_to_1h(spark, folder):
     return rs.resample_bars(_tables(spark, folder).ohlcv, "1m", "1h")
+
+
+# Landed payloads.
+
+def _responses(spark, folder):
+    return tb.read_payload(spark, folder, "kline_responses")
+
+
+def _listings(spark, folder):
+    return tb.read_payload(spark, folder, "exchange_listings")
+
+
+def read_exchange_info(spark, folder):
+    return ls.read_exchange_info(_listings(spark, folder))
+
+
+def read_kline_pages(spark, folder):
+    return kl.read_kline_pages(_responses(spark, folder))
+
+
+def split_failed_responses(spark, folder):
+    _, rejects = kl.split_failed_responses(_responses(spark, folder))
+    return rejects
+
+
+def klines_to_bars(spark, folder):
+    t = _tables(spark, folder)
+    return kl.klines_to_bars(_responses(spark, folder), t.market_pairs)
+
+
+def klines_to_float_bars(spark, folder):
+    return kl.klines_to_float_bars(_responses(spark, folder))
+
+
+def stitch_pages(spark, folder):
+    return kl.stitch_pages(_responses(spark, folder))
+
+
+def ingest_counts(spark, folder):
+    return kl.ingest_counts(_responses(spark, folder))
+
+
+def currency_symbols(spark, folder, exchange_id=1, quotes=ing.QUOTES):
+    return ls.currency_symbols(ls.kept_entries(_listings(spark, folder), exchange_id, quotes))
+
+
+def missing_currencies(spark, folder, exchange_id=1, quotes=ing.QUOTES):
+    t = _tables(spark, folder)
+    symbols = ls.currency_symbols(ls.kept_entries(_listings(spark, folder), exchange_id, quotes))
+    return joins.missing_currencies(symbols, t.cryptocurrencies)
+
+
+def newest_listing_time(listings: DataFrame, exchange_id: int = 1):
+    """Fetch time of the exchange's newest listing: the default load time of listing loads."""
+    return (listings.where(F.col("exchange_id") == exchange_id)
+            .agg(F.max("fetched_at")).first()[0])
+
+
+def upsert_currencies(spark, folder, exchange_id=1, quotes=ing.QUOTES, load_time=None):
+    t = _tables(spark, folder)
+    listings = _listings(spark, folder)
+    if load_time is None:
+        load_time = newest_listing_time(listings, exchange_id)
+    entries = ls.kept_entries(listings, exchange_id, quotes)
+    return ing.upsert_currencies(t.cryptocurrencies, entries, load_time)
+
+
+def check_constraints(spark, folder, location=None):
+    """Write the violations table of the stored tables to ``location`` and return it.
+
+    Without ``location`` the table goes to a fresh folder under the session's
+    checkpoint directory.
+    """
+    t = _tables(spark, folder)
+    store = MarketStore(spark, location or fresh_location(spark, "check_constraints"))
+    return mt.write_violations(store, t)
+
+
+def fresh_location(spark: SparkSession, job: str) -> str:
+    """A new folder for one job's output under the shared ``spark.checkpoint.dir``."""
+    return f"{checkpoint_root(spark).rstrip('/')}/marketframe/{job}/{uuid.uuid4().hex}"
