@@ -33,7 +33,7 @@ def test_report_matches_reference_sql(spark, folder, con, name):
         assert df.limit(1).count() == 1, "expected rows"
 
 
-@pytest.mark.parametrize("name", ["resample_1m_to_1h", "resample_4h_to_1d", "momentum_ranking",
+@pytest.mark.parametrize("name", ["resample_1m_to_1h", "resample_4h_to_1d", "momentum_ranking", "lagging_pairs",
                                   "daily_endpoint_rollup", "weekly_momentum_history"])
 def test_intraday_and_rankings_at_larger_scale(spark, data_dir, name):
     folder = f"{data_dir}/sf0.1"
