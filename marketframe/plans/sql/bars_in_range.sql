@@ -2,5 +2,5 @@ SELECT o.id, o.market_pair_id, o.open_time, o.open_price, o.high_price, o.low_pr
 FROM ohlcv o
 WHERE o.timeframe = '1h'
   AND o.market_pair_id IN (SELECT id FROM market_pairs WHERE symbol = 'ETHBTC')
-  AND o.open_time BETWEEN make_timestamptz(CAST(1672531200000 AS BIGINT) * 1000)
-                      AND make_timestamptz(CAST(1704067199999 AS BIGINT) * 1000)
+  AND o.open_time BETWEEN to_timestamp(0) + to_milliseconds(1672531200000)
+                      AND to_timestamp(0) + to_milliseconds(1704067199999)
