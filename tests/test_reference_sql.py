@@ -11,7 +11,8 @@ from marketframe.plans import sql as reference_sql
 NAMES = reference_sql.available()
 # Reports whose default parameters find no rows in these tables; they are
 # still compared, but must not be the only evidence a report works.
-MAY_BE_EMPTY = {"bars_in_range", "lagging_pairs", "resample_1m_to_1h", "resample_4h_to_1d"}
+MAY_BE_EMPTY = {"bars_in_range", "lagging_pairs", "missing_currencies", "resample_1m_to_1h",
+                "resample_4h_to_1d"}
 
 
 @pytest.fixture(scope="module")
