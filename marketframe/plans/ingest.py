@@ -35,6 +35,21 @@ def _load_time(load_time) -> Column:
     return F.lit(load_time).cast("timestamp")
 
 
+def apply_defaults(df: DataFrame, table: str, load_time=None) -> DataFrame:
+    """Fill the columns a loader leaves to the table's defaults.
+
+    Dimension rows become active with both audit times at the load time; a
+    bar gets its load time as ``created_at``. Columns already present win.
+    """
+    t = _load_time(load_time)
+    if table == "ohlcv":
+        defaults = {"created_at": t}
+    else:
+        defaults = {"is_active": F.lit(True), "created_at": t, "updated_at": t}
+    missing = {c: v for c, v in defaults.items() if c not in df.columns}
+    return df.withColumns(missing).select(*schemas.STORED_TABLES[table].fieldNames())
+
+
 def next_dimension_ids(new: DataFrame, existing: DataFrame, order: list[Column]) -> Column:
     """Surrogate keys for new dimension rows: the current max id plus 1, 2, … in ``order``.
 
@@ -46,12 +61,13 @@ def next_dimension_ids(new: DataFrame, existing: DataFrame, order: list[Column])
 
 
 def next_fact_ids(existing: DataFrame) -> Column:
-    """Unique ids for new bars above every stored id, assigned without a global sort.
+    """Unique ids for new bars above every id in ``existing`` (bars or a bar summary).
 
     ``monotonically_increasing_id`` numbers rows within each task, so no
     single task sees all new bars; ids are fixed once the batch is staged.
     """
-    start = F.coalesce(existing.agg(F.max("id")).scalar(), F.lit(0))
+    top = "max_id" if "max_id" in existing.columns else "id"
+    start = F.coalesce(existing.agg(F.max(top)).scalar(), F.lit(0))
     return start + 1 + F.monotonically_increasing_id()
 
 
@@ -59,10 +75,10 @@ def upsert_currencies(currencies: DataFrame, entries: DataFrame, load_time=None)
     """New currency rows for listed symbols the table does not know, ids by first sight."""
     symbols = ls.currency_symbols(entries)
     missing = joins.missing_currencies(symbols, currencies)
-    return missing.select(
+    rows = missing.select(
         next_dimension_ids(missing, currencies, [F.col("first_seen")]).cast("bigint").alias("id"),
-        F.lit(None).cast("string").alias("name"), "symbol", F.lit(True).alias("is_active"),
-        _load_time(load_time).alias("created_at"), _load_time(load_time).alias("updated_at"))
+        F.lit(None).cast("string").alias("name"), "symbol")
+    return apply_defaults(rows, "cryptocurrencies", load_time)
 
 
 def register_pairs(pairs: DataFrame, entries: DataFrame, currencies: DataFrame,
@@ -78,11 +94,11 @@ def register_pairs(pairs: DataFrame, entries: DataFrame, currencies: DataFrame,
     base = ids.select(F.col("symbol").alias("base_asset"), F.col("cid").alias("base_currency_id"))
     quote = ids.select(F.col("symbol").alias("quote_asset"), F.col("cid").alias("quote_currency_id"))
     resolved = new.join(base, "base_asset").join(quote, "quote_asset")
-    return resolved.select(
+    rows = resolved.select(
         next_dimension_ids(resolved, pairs, [F.col("position")]).cast("bigint").alias("id"),
         "base_currency_id", "quote_currency_id", "symbol",
-        F.lit(exchange_id).cast("bigint").alias("exchange_id"), F.lit(True).alias("is_active"),
-        _load_time(load_time).alias("created_at"), _load_time(load_time).alias("updated_at"))
+        F.lit(exchange_id).cast("bigint").alias("exchange_id"))
+    return apply_defaults(rows, "market_pairs", load_time)
 
 
 def upsert_currency_rows(store: MarketStore, listings: DataFrame, exchange_id: int = 1,
@@ -157,7 +173,7 @@ def not_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def pairs_with_bars(stored: DataFrame, timeframe: str) -> DataFrame:
-    """Pair ids holding at least one stored bar of ``timeframe``."""
+    """Pair ids holding at least one stored bar of ``timeframe`` (from bars or a bar summary)."""
     return (stored.where(F.col("timeframe") == F.lit(timeframe))
             .select("market_pair_id").distinct())
 
@@ -167,23 +183,27 @@ def quote_pair_ids(pairs: DataFrame, currencies: DataFrame, quote: str) -> DataF
 
 
 def backfill_candidates(responses: DataFrame, tables, quote: str = "BTC",
-                        timeframe: str = "1d") -> DataFrame:
-    """Bars for pairs of ``quote`` that hold no stored bar of ``timeframe`` yet."""
+                        timeframe: str = "1d", summary: DataFrame | None = None) -> DataFrame:
+    """Bars for pairs of ``quote`` that hold no stored bar of ``timeframe`` yet.
+
+    ``summary`` (a bar summary) answers which pairs hold bars without
+    scanning the bar table.
+    """
     quoted = quote_pair_ids(tables.market_pairs, tables.cryptocurrencies, quote)
-    empty = quoted.join(pairs_with_bars(tables.ohlcv, timeframe).withColumnRenamed(
-        "market_pair_id", "id"), "id", "left_anti")
+    have = pairs_with_bars(tables.ohlcv if summary is None else summary, timeframe)
+    empty = quoted.join(have.withColumnRenamed("market_pair_id", "id"), "id", "left_anti")
     return decoded_bars(responses, empty, timeframe)
 
 
 def update_candidates(responses: DataFrame, tables, quote: str = "BTC",
-                      timeframe: str = "1d") -> DataFrame:
+                      timeframe: str = "1d", summary: DataFrame | None = None) -> DataFrame:
     """Bars not yet stored for pairs of ``quote`` that already hold bars of ``timeframe``.
 
     Each pair is topped up on its own, so a pair that fell behind catches up.
     """
     quoted = quote_pair_ids(tables.market_pairs, tables.cryptocurrencies, quote)
-    active = quoted.join(pairs_with_bars(tables.ohlcv, timeframe).withColumnRenamed(
-        "market_pair_id", "id"), "id", "left_semi")
+    have = pairs_with_bars(tables.ohlcv if summary is None else summary, timeframe)
+    active = quoted.join(have.withColumnRenamed("market_pair_id", "id"), "id", "left_semi")
     return not_stored(decoded_bars(responses, active, timeframe), tables.ohlcv)
 
 
@@ -194,9 +214,8 @@ def append_candidates(responses: DataFrame, tables) -> DataFrame:
 
 def write_bars(store: MarketStore, bars: DataFrame, job: str, load_time=None) -> DataFrame:
     """Give new bars ids and a load time, stage them, append them; return the staged rows."""
-    stored = store.read("ohlcv")
-    rows = bars.select(next_fact_ids(stored).alias("id"), *OUTPUT_BAR_COLUMNS,
-                       _load_time(load_time).alias("created_at"))
+    rows = apply_defaults(bars.select(next_fact_ids(store.bar_summary()).alias("id"),
+                                      *OUTPUT_BAR_COLUMNS), "ohlcv", load_time)
     staged = store.stage(rows, job)
     store.append(staged, "ohlcv")
     return staged
@@ -223,7 +242,7 @@ def backfill_bars(store: MarketStore, responses: DataFrame, quote: str = "BTC",
                   timeframe: str = "1d", load_time=None) -> DataFrame:
     """Load the landed history of every ``quote`` pair without stored bars of ``timeframe``."""
     write_rejects(store, responses)
-    bars = backfill_candidates(responses, store.tables(), quote, timeframe)
+    bars = backfill_candidates(responses, store.tables(), quote, timeframe, store.bar_summary())
     return write_bars(store, bars, "backfill", load_time)
 
 
@@ -231,7 +250,7 @@ def incremental_update(store: MarketStore, responses: DataFrame, quote: str = "B
                        timeframe: str = "1d", load_time=None) -> DataFrame:
     """Top up stored ``quote`` bars of ``timeframe`` with finished bars not yet stored."""
     write_rejects(store, responses)
-    bars = update_candidates(responses, store.tables(), quote, timeframe)
+    bars = update_candidates(responses, store.tables(), quote, timeframe, store.bar_summary())
     return write_bars(store, bars, "update", load_time)
 
 

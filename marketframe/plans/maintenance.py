@@ -40,6 +40,7 @@ def clear_bars(store: MarketStore) -> DataFrame:
     """Delete every stored bar, keeping the bar table and its schema; other tables are untouched."""
     empty = store.spark.createDataFrame([], schemas.OHLCV_STORED)
     empty.write.mode("overwrite").partitionBy(schemas.OPEN_MONTH).parquet(store.path("ohlcv"))
+    store.reset_summary()
     return store.read("ohlcv").select(*schemas.OHLCV.fieldNames())
 
 
@@ -101,6 +102,7 @@ def rewrite_deduped(store: MarketStore) -> DataFrame:
     (staged.repartitionByRange(schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time")
      .sortWithinPartitions(schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time")
      .write.mode("overwrite").partitionBy(schemas.OPEN_MONTH).parquet(store.path("ohlcv")))
+    store.reset_summary()
     return store.read("ohlcv").select(*schemas.OHLCV.fieldNames())
 
 

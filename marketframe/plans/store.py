@@ -7,6 +7,16 @@ stages its rows under ``{location}/_loads/{job}/{batch}``; the staged copy
 is what the job returns and what it appends, so the rows reported are
 exactly the rows written, and a retried append recomputes against the
 table as it then stands.
+
+Next to the bar table the store keeps a bar summary under
+``_state/bar_summary``: per pair and timeframe the newest open time and the
+highest id stored. Loads ask it which pairs already hold bars and where new
+ids start, so a load or a stream micro-batch reads a table of one row per
+pair instead of scanning the whole bar table. Each append records its
+summary before the bars themselves, so after a failed append the summary
+can only claim more than is stored, never less: ids stay unique, and a pair
+it claims to hold bars is topped up (with the stored-bar check) rather than
+backfilled.
 """
 
 from __future__ import annotations
@@ -21,6 +31,15 @@ from marketframe import schemas
 from marketframe.session import ensure_utc
 from marketframe.sources.tables import MarketTables, check_schema
 
+SUMMARY = "_state/bar_summary"
+SUMMARY_SCHEMA = "market_pair_id bigint, timeframe string, last_open_time timestamp, max_id bigint"
+
+
+def summarize_bars(bars: DataFrame) -> DataFrame:
+    """Newest open time and highest id per pair and timeframe (map-side partial aggregate)."""
+    return (bars.groupBy("market_pair_id", "timeframe")
+            .agg(F.max("open_time").alias("last_open_time"), F.max("id").alias("max_id")))
+
 
 class MarketStore:
     """The four stored tables under one folder."""
@@ -71,10 +90,33 @@ class MarketStore:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _summary_exists(self) -> bool:
+        try:
+            self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.location}/{SUMMARY}")
+            return True
+        except AnalysisException:
+            return False
+
+    def reset_summary(self) -> None:
+        """Rebuild the bar summary from the bar table (one scan of its key columns)."""
+        staged = self.stage(summarize_bars(self.read("ohlcv")), "bar_summary")
+        staged.write.mode("overwrite").parquet(f"{self.location}/{SUMMARY}")
+
+    def bar_summary(self) -> DataFrame:
+        """Per pair and timeframe: ``last_open_time`` and ``max_id`` of the stored bars."""
+        if not self._summary_exists():
+            self.reset_summary()
+        raw = self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.location}/{SUMMARY}")
+        return summarize_bars(raw.withColumnRenamed("last_open_time", "open_time")
+                              .withColumnRenamed("max_id", "id"))
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to a stored table; bars go to month folders, sorted by pair and time."""
         declared = self.stored_schema(name)
         if name == "ohlcv":
+            if not self._summary_exists():
+                self.reset_summary()
+            summarize_bars(df).write.mode("append").parquet(f"{self.location}/{SUMMARY}")
             rows = df.withColumn(schemas.OPEN_MONTH, F.trunc(F.col("open_time"), "month"))
             rows = rows.select(*declared.fieldNames())
             # Range partitioning splits a hot pair's month over several files by time.

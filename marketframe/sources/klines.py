@@ -28,6 +28,18 @@ OK_STATUS = 200
 OPEN_TIME, OPEN, HIGH, LOW, CLOSE, CLOSE_TIME, QUOTE_VOLUME = 0, 1, 2, 3, 4, 6, 7
 
 
+def concat_pages(*pages: DataFrame) -> DataFrame:
+    """Concatenate batches of landed responses, keeping duplicates (collapsed later by key).
+
+    Reading many landing folders in one scan is the same union and plans as
+    a single file source.
+    """
+    out = pages[0]
+    for p in pages[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def parsed_body() -> Column:
     """The body as ``array<array<string>>``; null when it is empty, not JSON or not an array."""
     return F.from_json(F.col("body"), schemas.KLINE_BODY)

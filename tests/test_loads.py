@@ -126,3 +126,23 @@ def test_bootstrap_twice_changes_nothing(spark, scratch):
     ing.bootstrap(store, exchanges(spark), lst, pages, load_time=t)
     assert {n: store.read(n).count() for n in schemas.STORED_TABLES} == counts
     assert counts == {"exchanges": 1, "cryptocurrencies": 3, "market_pairs": 2, "ohlcv": 2}
+
+
+def test_bar_summary_tracks_loads_and_clears(spark, scratch):
+    store = seeded_store(spark, f"{scratch}/store")
+    before = {(r.market_pair_id, r.timeframe): (r.last_open_time, r.max_id)
+              for r in store.bar_summary().collect()}
+    assert before == {(1, "1d"): (dt.datetime(2024, 1, 5), 5), (2, "1d"): (dt.datetime(2024, 1, 3), 12)}
+    new = ing.incremental_update(store, update_responses(spark), "BTC", "1d", LOAD)
+    after = {(r.market_pair_id, r.timeframe): r for r in store.bar_summary().collect()}
+    assert after[(2, "1d")].last_open_time == dt.datetime(2024, 1, 5)
+    assert after[(1, "1d")].max_id >= max(r.id for r in new.collect())
+    assert min(r.id for r in new.collect()) > 12
+    mt.clear_bars(store)
+    assert store.bar_summary().count() == 0
+
+
+def test_apply_defaults_fills_only_missing_columns(spark):
+    df = spark.createDataFrame([(7, None, "XYZ", False)], "id long, name string, symbol string, is_active boolean")
+    row = ing.apply_defaults(df, "cryptocurrencies", LOAD).collect()[0]
+    assert (row.is_active, row.created_at, row.updated_at) == (False, LOAD, LOAD)
