@@ -136,7 +136,7 @@ def test_bar_summary_tracks_loads_and_clears(spark, scratch):
     new = ing.incremental_update(store, update_responses(spark), "BTC", "1d", LOAD)
     after = {(r.market_pair_id, r.timeframe): r for r in store.bar_summary().collect()}
     assert after[(2, "1d")].last_open_time == dt.datetime(2024, 1, 5)
-    assert after[(1, "1d")].max_id >= max(r.id for r in new.collect())
+    assert max(r.max_id for r in after.values()) == max(r.id for r in new.collect())
     assert min(r.id for r in new.collect()) > 12
     mt.clear_bars(store)
     assert store.bar_summary().count() == 0
