@@ -195,16 +195,45 @@ def backfill_candidates(responses: DataFrame, tables, quote: str = "BTC",
     return decoded_bars(responses, empty, timeframe)
 
 
+def eligible_update_bars(responses: DataFrame, tables, quote: str = "BTC",
+                         timeframe: str = "1d", summary: DataFrame | None = None) -> DataFrame:
+    """Decoded bars of ``quote`` pairs that already hold bars of ``timeframe``, stored or not."""
+    quoted = quote_pair_ids(tables.market_pairs, tables.cryptocurrencies, quote)
+    have = pairs_with_bars(tables.ohlcv if summary is None else summary, timeframe)
+    active = quoted.join(have.withColumnRenamed("market_pair_id", "id"), "id", "left_semi")
+    return decoded_bars(responses, active, timeframe)
+
+
 def update_candidates(responses: DataFrame, tables, quote: str = "BTC",
                       timeframe: str = "1d", summary: DataFrame | None = None) -> DataFrame:
     """Bars not yet stored for pairs of ``quote`` that already hold bars of ``timeframe``.
 
     Each pair is topped up on its own, so a pair that fell behind catches up.
     """
-    quoted = quote_pair_ids(tables.market_pairs, tables.cryptocurrencies, quote)
-    have = pairs_with_bars(tables.ohlcv if summary is None else summary, timeframe)
-    active = quoted.join(have.withColumnRenamed("market_pair_id", "id"), "id", "left_semi")
-    return not_stored(decoded_bars(responses, active, timeframe), tables.ohlcv)
+    return not_stored(eligible_update_bars(responses, tables, quote, timeframe, summary),
+                      tables.ohlcv)
+
+
+VALUE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
+
+
+def conflicting_copies(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming bars whose key is stored with other prices or volume, with the stored values.
+
+    Loads never overwrite a stored bar; this report makes a later, differing
+    copy visible instead of dropping it silently. The stored side is cut to
+    the incoming months, like the stored-bar check.
+    """
+    cols = [*schemas.BAR_KEY, *VALUE_COLUMNS]
+    if schemas.OPEN_MONTH in stored.columns:
+        months = bars.select(F.trunc(F.col("open_time"), "month").alias(schemas.OPEN_MONTH)).distinct()
+        stored = stored.join(months, schemas.OPEN_MONTH, "left_semi")
+    s = stored.select(*schemas.BAR_KEY, *[F.col(c).alias(f"stored_{c}") for c in VALUE_COLUMNS])
+    differs = F.lit(False)
+    for c in VALUE_COLUMNS:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+    return (bars.select(*cols).join(s, schemas.BAR_KEY).where(differs)
+            .dropDuplicates(schemas.BAR_KEY))
 
 
 def append_candidates(responses: DataFrame, tables) -> DataFrame:
@@ -247,11 +276,20 @@ def backfill_bars(store: MarketStore, responses: DataFrame, quote: str = "BTC",
 
 
 def incremental_update(store: MarketStore, responses: DataFrame, quote: str = "BTC",
-                       timeframe: str = "1d", load_time=None) -> DataFrame:
-    """Top up stored ``quote`` bars of ``timeframe`` with finished bars not yet stored."""
+                       timeframe: str = "1d", load_time=None,
+                       report_conflicts: bool = True) -> DataFrame:
+    """Top up stored ``quote`` bars of ``timeframe`` with finished bars not yet stored.
+
+    With ``report_conflicts``, incoming bars that differ from the stored copy
+    of their key go to the ``bar_conflicts`` log; the stored copy is kept.
+    """
     write_rejects(store, responses)
-    bars = update_candidates(responses, store.tables(), quote, timeframe, store.bar_summary())
-    return write_bars(store, bars, "update", load_time)
+    t = store.tables()
+    eligible = store.stage(eligible_update_bars(responses, t, quote, timeframe,
+                                                store.bar_summary()), "update_candidates")
+    if report_conflicts:
+        store.append_log(conflicting_copies(eligible, t.ohlcv), "bar_conflicts")
+    return write_bars(store, not_stored(eligible, t.ohlcv), "update", load_time)
 
 
 def append_bars(store: MarketStore, responses: DataFrame, load_time=None) -> DataFrame:

@@ -85,7 +85,7 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     spark.createDataFrame(rows[4:], schemas.KLINE_RESPONSES).coalesce(1).write.parquet(
         f"{landing}/part=2")
     stream_ingest(spark, landing, store.location, checkpoint, load_time=LOAD)
-    new = store.read("ohlcv").where(F.col("id") > 100)
+    new = store.read("ohlcv").where(F.col("id") > 12)  # the seeded bars have ids up to 12
     assert keys(new) == expected
 
 
@@ -146,3 +146,21 @@ def test_apply_defaults_fills_only_missing_columns(spark):
     df = spark.createDataFrame([(7, None, "XYZ", False)], "id long, name string, symbol string, is_active boolean")
     row = ing.apply_defaults(df, "cryptocurrencies", LOAD).collect()[0]
     assert (row.is_active, row.created_at, row.updated_at) == (False, LOAD, LOAD)
+
+
+def test_differing_copy_of_a_stored_bar_is_reported(spark, scratch):
+    store = seeded_store(spark, f"{scratch}/store")
+    # Jan 5 of AAABTC is stored with close 14; this response says 99.
+    r = responses(spark, [response(1, "AAABTC", [kline(D[4], "99"), kline(D[5], "15"),
+                                                 kline(D[6], "16")])])
+    new = ing.incremental_update(store, r, "BTC", "1d", LOAD)
+    assert keys(new) == [(1, dt.datetime(2024, 1, 6))]
+    conflicts = store.read_log(
+        "bar_conflicts",
+        "market_pair_id bigint, timeframe string, open_time timestamp, open_price decimal(38,20), "
+        "high_price decimal(38,20), low_price decimal(38,20), close_price decimal(38,20), "
+        "volume decimal(28,8), stored_open_price decimal(38,20), stored_high_price decimal(38,20), "
+        "stored_low_price decimal(38,20), stored_close_price decimal(38,20), "
+        "stored_volume decimal(28,8)").collect()
+    assert [(c.market_pair_id, c.open_time, int(c.close_price), int(c.stored_close_price))
+            for c in conflicts] == [(1, dt.datetime(2024, 1, 5), 99, 14)]
