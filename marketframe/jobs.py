@@ -381,3 +381,13 @@ def check_constraints(spark, folder, location=None):
 def fresh_location(spark: SparkSession, job: str) -> str:
     """A new folder for one job's output under the shared ``spark.checkpoint.dir``."""
     return f"{checkpoint_root(spark).rstrip('/')}/marketframe/{job}/{uuid.uuid4().hex}"
+
+
+def update_conflicts(spark, folder, quote=QUOTE, timeframe=TIMEFRAME):
+    """Finished bars in the landed responses whose key is stored with other prices or volume.
+
+    Loads keep the stored copy; this report lists what they kept it over.
+    """
+    t = _tables(spark, folder)
+    eligible = ing.eligible_update_bars(_responses(spark, folder), t, quote, timeframe)
+    return ing.conflicting_copies(eligible, t.ohlcv)

@@ -97,6 +97,42 @@ def read_payload(spark: SparkSession, folder: str, name: str, suffix: str = ".pa
     return scan_table(spark, f"{folder}/{name}{suffix}", name)
 
 
+def scan_jdbc(spark: SparkSession, url: str, name: str, properties: dict | None = None,
+              num_partitions: int | None = None) -> DataFrame:
+    """Read one stored table from a database over JDBC, cast to its declared schema.
+
+    With ``num_partitions`` the read is split on ``id`` ranges, so a large
+    bar table is fetched by many tasks rather than through one connection.
+    A column the table lacks fails the read.
+    """
+    ensure_utc(spark)
+    declared = schemas.ALL_TABLES[name]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if num_partitions:
+        bounds = (spark.read.format("jdbc").option("url", url)
+                  .option("query", f"SELECT min(id) AS lo, max(id) AS hi FROM {name}"))
+        for k, v in (properties or {}).items():
+            bounds = bounds.option(k, v)
+        lo, hi = bounds.load().first()
+        reader = (reader.option("partitionColumn", "id").option("lowerBound", lo or 0)
+                  .option("upperBound", (hi or 0) + 1).option("numPartitions", num_partitions))
+    raw = reader.load()
+    missing = [f.name for f in declared.fields if f.name not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"{name} over JDBC lacks {missing}")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def append_jdbc(df: DataFrame, url: str, name: str, properties: dict | None = None) -> None:
+    """Append rows to a database table over JDBC in batched inserts, one connection per task."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", name).mode("append")
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def prune_months(bars: DataFrame, start=None, end=None) -> DataFrame:
     """Add ``open_month`` bounds matching an ``open_time`` range, when the table has them.
 
