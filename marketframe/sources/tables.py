@@ -51,15 +51,15 @@ def scan_table(spark: SparkSession, path: str, name: str, strict: bool = True) -
     """
     ensure_utc(spark)
     declared = schemas.ALL_TABLES[name]
+    if not strict:
+        # A month-partitioned bar table still yields its open_month column:
+        # Spark appends partition columns discovered from the folder names.
+        return spark.read.schema(declared).parquet(path)
     stored = declared
-    if name == "ohlcv":
-        footer = spark.read.parquet(path).schema
-        if schemas.OPEN_MONTH in footer.fieldNames():
-            stored = schemas.OHLCV_STORED
-        if strict:
-            check_schema(footer, stored, f"{name} at {path}")
-    elif strict:
-        check_schema(spark.read.parquet(path).schema, declared, f"{name} at {path}")
+    footer = spark.read.parquet(path).schema
+    if name == "ohlcv" and schemas.OPEN_MONTH in footer.fieldNames():
+        stored = schemas.OHLCV_STORED
+    check_schema(footer, stored, f"{name} at {path}")
     return spark.read.schema(stored).parquet(path)
 
 
