@@ -32,6 +32,8 @@ from marketframe.session import ensure_utc
 from marketframe.sources.tables import MarketTables, check_schema
 
 SUMMARY = "_state/bar_summary"
+# The summary gains one small file per load; past this many it is compacted.
+SUMMARY_MAX_FILES = 64
 SUMMARY_SCHEMA = "market_pair_id bigint, timeframe string, last_open_time timestamp, max_id bigint"
 
 
@@ -102,13 +104,24 @@ class MarketStore:
         staged = self.stage(summarize_bars(self.read("ohlcv")), "bar_summary")
         staged.write.mode("overwrite").parquet(f"{self.location}/{SUMMARY}")
 
+    def _summary_rows(self) -> DataFrame:
+        raw = self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.location}/{SUMMARY}")
+        return summarize_bars(raw.withColumnRenamed("last_open_time", "open_time")
+                              .withColumnRenamed("max_id", "id"))
+
+    def compact_summary(self) -> None:
+        """Rewrite the summary as one row per pair and timeframe (it never reads the bars)."""
+        staged = self.stage(self._summary_rows(), "bar_summary")
+        staged.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/{SUMMARY}")
+
     def bar_summary(self) -> DataFrame:
         """Per pair and timeframe: ``last_open_time`` and ``max_id`` of the stored bars."""
         if not self._summary_exists():
             self.reset_summary()
-        raw = self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.location}/{SUMMARY}")
-        return summarize_bars(raw.withColumnRenamed("last_open_time", "open_time")
-                              .withColumnRenamed("max_id", "id"))
+        path = f"{self.location}/{SUMMARY}"
+        if len(self.spark.read.schema(SUMMARY_SCHEMA).parquet(path).inputFiles()) > SUMMARY_MAX_FILES:
+            self.compact_summary()
+        return self._summary_rows()
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to a stored table; bars go to month folders, sorted by pair and time."""
