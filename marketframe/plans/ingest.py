@@ -255,16 +255,22 @@ REJECTS_SCHEMA = ("response_id bigint, symbol string, timeframe string, page_no
 
 
 def write_rejects(store: MarketStore, responses: DataFrame) -> DataFrame:
-    """Append responses that yield no bars to the ``response_rejects`` log, each id once."""
+    """Append responses that yield no bars to the ``response_rejects`` log, each id once.
+
+    The rows are written straight to the log (the ids already logged were
+    listed when the plan was built), then read back from it.
+    """
     _, rejects = kl.split_failed_responses(responses)
     try:
         logged = store.read_log("response_rejects", REJECTS_SCHEMA)
         rejects = rejects.join(logged.select("response_id"), "response_id", "left_anti")
     except AnalysisException:
-        pass
-    staged = store.stage(rejects, "rejects")
-    store.append_log(staged, "response_rejects")
-    return staged
+        logged = None
+    store.append_log(rejects, "response_rejects")
+    fresh = store.read_log("response_rejects", REJECTS_SCHEMA)
+    if logged is None:
+        return fresh
+    return fresh.join(logged.select("response_id"), "response_id", "left_anti")
 
 
 def backfill_bars(store: MarketStore, responses: DataFrame, quote: str = "BTC",

@@ -26,10 +26,14 @@ def create_tables(store: MarketStore, templates: dict[str, DataFrame] | None = N
         declared = store.stored_schema(name)
         if templates and name in templates:
             check_schema(templates[name].schema, schemas.STORED_TABLES[name], f"template {name}")
+        if store.exists(name):
+            continue
         empty = spark.createDataFrame([], declared).write.mode("ignore")
         if name == "ohlcv":
-            empty = empty.partitionBy(schemas.OPEN_MONTH)
-        empty.parquet(store.path(name))
+            empty.partitionBy(schemas.OPEN_MONTH).parquet(store.path(name))
+            store.start_summary()
+        else:
+            empty.parquet(store.path(name))
     rows = [(name, f.name, i + 1, f.dataType.simpleString(), f.nullable)
             for name, schema in schemas.STORED_TABLES.items()
             for i, f in enumerate(schema.fields)]

@@ -49,6 +49,7 @@ class MarketStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = ensure_utc(spark)
         self.location = location.rstrip("/")
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -66,19 +67,23 @@ class MarketStore:
     def read(self, name: str) -> DataFrame:
         """Read a stored table with its declared schema, failing on files of other types.
 
-        A table that exists but holds no data file yet (freshly created or
+        The file schema is checked on the first read of each table through
+        this store; later reads (every micro-batch of a stream) skip it. A
+        table that exists but holds no data file yet (freshly created or
         cleared) reads as empty with the declared schema.
         """
         declared = self.stored_schema(name)
         path = self.path(name)
-        try:
-            footer = self.spark.read.parquet(path).schema
-        except AnalysisException as e:
-            if "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-            footer = None
-        if footer is not None:
-            check_schema(footer, declared, f"{name} at {path}")
+        if name not in self._checked:
+            try:
+                footer = self.spark.read.parquet(path).schema
+            except AnalysisException as e:
+                if "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                    raise
+                footer = None
+            if footer is not None:
+                check_schema(footer, declared, f"{name} at {path}")
+                self._checked.add(name)
         return self.spark.read.schema(declared).parquet(path)
 
     def tables(self) -> MarketTables:
@@ -99,6 +104,11 @@ class MarketStore:
         except AnalysisException:
             return False
 
+    def start_summary(self) -> None:
+        """An empty bar summary, for a bar table created empty just now."""
+        empty = self.spark.createDataFrame([], SUMMARY_SCHEMA)
+        empty.write.mode("ignore").parquet(f"{self.location}/{SUMMARY}")
+
     def reset_summary(self) -> None:
         """Rebuild the bar summary from the bar table (one scan of its key columns)."""
         staged = self.stage(summarize_bars(self.read("ohlcv")), "bar_summary")
