@@ -61,29 +61,27 @@ def approx_bar_coverage(bars: DataFrame, since=COVERAGE_SINCE, rsd: float = 0.01
 
 
 def liquidity_stats(bars: DataFrame, coverage_since, volume_since=VOLUME_SINCE) -> DataFrame:
-    """Coverage and daily-volume statistics of every pair from a single scan of the bars.
+    """Coverage and daily-volume statistics of every pair.
 
     Returns ``market_pair_id, bar_count, n_bars, avg_daily_volume`` where
     ``bar_count`` is the exact number of distinct open times since
     ``coverage_since`` over all timeframes and the volume figures cover daily
-    bars since ``volume_since``. The first aggregate collapses each
-    ``(pair, open_time)``, so a pair holding a third of all rows is spread
-    over the reducers by open time; the second runs with map-side partials.
+    bars since ``volume_since``.
+
+    The two halves read the same columns but shuffle differently. Coverage
+    shuffles only (pair, open_time) keys of rows since ``coverage_since``,
+    first grouped by both so that a pair holding a third of all rows is
+    spread over the reducers by open time. Volume combines daily rows on the
+    map side, so it shuffles one partial row per pair and task. Both end up
+    as one row per pair, joined on the pair id.
     """
-    cov = F.col("open_time") >= F.lit(str(coverage_since)[:10]).cast("timestamp")
-    vol = ((F.col("timeframe") == "1d")
-           & (F.col("open_time") >= F.lit(str(volume_since)[:10]).cast("timestamp")))
-    lo = min(str(coverage_since)[:10], str(volume_since)[:10])
-    per_time = (filter_since(bars, lo)
-                .groupBy("market_pair_id", "open_time")
-                .agg(F.sum(F.when(vol, F.col("volume"))).alias("vol_sum"),
-                     F.count_if(vol).alias("n")))
-    per_pair = (per_time.groupBy("market_pair_id")
-                .agg(F.count_if(cov).alias("bar_count"),
-                     F.sum("n").alias("n_bars"),
-                     F.sum("vol_sum").alias("vol_sum")))
-    return per_pair.select("market_pair_id", "bar_count", "n_bars",
-                           _mean_volume(F.col("vol_sum"), F.col("n_bars")).alias("avg_daily_volume"))
+    coverage = bar_coverage(bars, coverage_since)
+    volume = avg_daily_volume(bars, volume_since)
+    return (coverage.join(volume, "market_pair_id", "full")
+            .select("market_pair_id",
+                    F.coalesce("bar_count", F.lit(0)).cast("bigint").alias("bar_count"),
+                    F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"),
+                    "avg_daily_volume"))
 
 
 def top_k_by_volume(volumes: DataFrame, k: int = 50, rank_col: str = "volume_rank") -> DataFrame:
