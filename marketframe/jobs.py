@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import next_start_ms, week_anchor_of
+from marketframe.functions.columns import week_anchor_of
 from marketframe.operators import aggregates as agg
 from marketframe.operators import filters as flt
 from marketframe.operators import joins
@@ -239,19 +239,12 @@ def lagging_pairs(spark, folder, quote=QUOTE, timeframe=TIMEFRAME):
     return _with_symbol(lag, t.market_pairs, "last_open_time", "days_behind")
 
 
-def _fetch_plan(t: tb.MarketTables, quote: str, timeframe: str, scope: str) -> DataFrame:
-    last = agg.last_entries(_quote_bars(t, quote), timeframe, scope)
-    plan = last.select("market_pair_id", F.lit(timeframe).alias("timeframe"), "last_open_time",
-                       next_start_ms("last_open_time", timeframe).alias("next_start_ms"))
-    return _with_symbol(plan, t.market_pairs, "timeframe", "last_open_time", "next_start_ms")
-
-
 def plan_incremental_fetch(spark, folder, quote=QUOTE, timeframe=TIMEFRAME):
-    return _fetch_plan(_tables(spark, folder), quote, timeframe, "pair")
+    return ing.plan_incremental_fetch(_tables(spark, folder), timeframe, quote, "pair")
 
 
 def plan_incremental_fetch_global(spark, folder, quote=QUOTE, timeframe=TIMEFRAME):
-    return _fetch_plan(_tables(spark, folder), quote, timeframe, "global")
+    return ing.plan_incremental_fetch(_tables(spark, folder), timeframe, quote, "global")
 
 
 def duplicate_bar_report(spark, folder):

@@ -71,6 +71,38 @@ def next_fact_ids(existing: DataFrame) -> Column:
     return start + 1 + F.monotonically_increasing_id()
 
 
+def assign_ids(new: DataFrame, existing: DataFrame, order_by: list[Column] | None = None) -> DataFrame:
+    """Give new rows surrogate ``id`` keys above every id in ``existing``.
+
+    With ``order_by`` (dimension rows of one listing) the ids are dense:
+    max + 1, 2, … in that order. Without it (bars) they are unique but not
+    dense, assigned per task without a global sort.
+    """
+    ids = next_fact_ids(existing) if order_by is None else next_dimension_ids(new, existing, order_by)
+    return new.withColumn("id", ids.cast("bigint"))
+
+
+def plan_incremental_fetch(tables, timeframe: str = "1d", quote: str = "BTC",
+                           scope: str = "pair") -> DataFrame:
+    """Work table for an outside fetcher: per pair of ``quote``, where its next request starts.
+
+    ``scope='pair'`` plans every pair from its own last bar, so laggards
+    catch up; ``scope='global'`` keeps only pairs level with the newest bar
+    of the whole quote asset over all timeframes.
+    Columns: ``market_pair_id, symbol, timeframe, last_open_time, next_start_ms``.
+    """
+    from marketframe.functions.columns import next_start_ms
+    from marketframe.operators import aggregates as agg
+
+    bars = joins.quote_bars(tables.ohlcv, tables.market_pairs, tables.cryptocurrencies, quote)
+    last = agg.last_entries(bars, timeframe, scope)
+    names = tables.market_pairs.select(F.col("id").alias("market_pair_id"), "symbol")
+    return (last.join(names, "market_pair_id")
+            .select("market_pair_id", "symbol", F.lit(timeframe).alias("timeframe"),
+                    "last_open_time",
+                    next_start_ms("last_open_time", timeframe).alias("next_start_ms")))
+
+
 def upsert_currencies(currencies: DataFrame, entries: DataFrame, load_time=None) -> DataFrame:
     """New currency rows for listed symbols the table does not know, ids by first sight."""
     symbols = ls.currency_symbols(entries)
