@@ -57,14 +57,17 @@ def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``body`` when the body is null, empty or not a JSON array (an error
     object, HTML). Status 200 with ``[]`` is good and yields no bars. The two
     sides partition the distinct responses. Good rows carry ``klines``, the
-    parsed body.
+    parsed body. The rejects are judged where each body is read and only
+    their narrow envelope is de-duplicated, so no raw body is shuffled for
+    them.
     """
-    parsed = distinct_responses(responses).withColumn("klines", parsed_body())
+    parsed = responses.withColumn("klines", parsed_body())
     failed = F.when(F.col("status") != OK_STATUS, F.lit("status")).when(
         F.col("klines").isNull(), F.lit("body"))
     tagged = parsed.withColumn("reason", failed)
-    good = tagged.where(F.col("reason").isNull()).drop("reason", "body")
-    rejects = tagged.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
+    good = distinct_responses(tagged.where(F.col("reason").isNull())).drop("reason", "body")
+    rejects = (tagged.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
+               .dropDuplicates(["response_id"]))
     return good, rejects
 
 
@@ -184,15 +187,22 @@ def ingest_counts(responses: DataFrame) -> DataFrame:
     """Load report per symbol and timeframe: good responses, finished klines and distinct bars.
 
     ``klines`` counts every finished kline, overlaps between responses
-    included; ``bars`` counts their distinct open times. One aggregate over
-    the exploded klines; a response with an empty array still counts.
+    included; ``bars`` counts their distinct open times. Each body is reduced
+    where it is read to one narrow row per response (its finished-kline
+    count) and to its open times; re-delivered responses are then dropped
+    on those narrow rows, so no raw body is shuffled.
     """
-    good = good_responses(responses)
-    rows = good.select("symbol", "timeframe", "response_id",
-                       F.size("klines").alias("page_size"),
-                       F.posexplode_outer("klines").alias("position", "fields"))
-    finished = F.col("position") < F.col("page_size") - 1
-    return (rows.groupBy("symbol", "timeframe")
-            .agg(F.count_distinct("response_id").cast("bigint").alias("responses"),
-                 F.count_if(finished).cast("bigint").alias("klines"),
-                 F.count_distinct(F.when(finished, _ms(OPEN_TIME))).cast("bigint").alias("bars")))
+    good = good_responses(responses, dedupe=False)
+    per_response = (good.select("response_id", "symbol", "timeframe",
+                                F.greatest(F.size("klines") - 1, F.lit(0)).alias("finished"))
+                    .dropDuplicates(["response_id"])
+                    .groupBy("symbol", "timeframe")
+                    .agg(F.count(F.lit(1)).cast("bigint").alias("responses"),
+                         F.sum("finished").cast("bigint").alias("klines")))
+    opens = (drop_page_tail(explode_klines(good))
+             .select("symbol", "timeframe", _ms(OPEN_TIME).alias("open_ms"))
+             .groupBy("symbol", "timeframe")
+             .agg(F.count_distinct("open_ms").cast("bigint").alias("bars")))
+    return (per_response.join(opens, ["symbol", "timeframe"], "left")
+            .select("symbol", "timeframe", "responses", "klines",
+                    F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars")))
