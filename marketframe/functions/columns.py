@@ -92,6 +92,25 @@ def as_date(day) -> dt.date:
     return day
 
 
+# Ids and response ids stay below 10**19, so a time and an id pack into one decimal.
+_ID_SPAN = 10**19
+
+
+def time_id_key(time, id_, id_descending: bool = False) -> Column:
+    """One ``decimal(38,0)`` ordering key for (time, id): time first, then id.
+
+    With ``id_descending`` a lower id orders higher among equal times. A
+    single fixed-width key lets ``min_by``/``max_by`` run in hash
+    aggregation instead of falling back to a sort-based one, as a struct key
+    would.
+    """
+    micros = F.unix_micros(_col(time)).cast("decimal(18,0)")
+    i = _col(id_).cast("decimal(20,0)")
+    if id_descending:
+        i = F.lit(str(_ID_SPAN - 1)).cast("decimal(20,0)") - i
+    return (micros * F.lit(str(_ID_SPAN)).cast("decimal(20,0)") + i).cast("decimal(38,0)")
+
+
 def ts_lit(value: dt.datetime) -> Column:
     """A UTC timestamp literal that Parquet filter pushdown understands."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import TIMEFRAME_MILLIS, utc_day
+from marketframe.functions.columns import TIMEFRAME_MILLIS, time_id_key, utc_day
 from marketframe.operators.filters import filter_timeframe
 
 VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
@@ -17,23 +17,25 @@ def daily_endpoint_rollup(bars: DataFrame) -> DataFrame:
     The first bar has the earliest open time and the last the latest, ties to
     the lower id. The rollup takes the lower open, higher high, lower low,
     higher close and the summed volume of those two bars (counted once when
-    they are the same bar); interior bars are ignored. One aggregate with
-    map-side partials: ``min_by``/``max_by`` need no sort and no row numbers.
+    they are the same bar); interior bars are ignored. One hash aggregate
+    with map-side partials: ``min_by``/``max_by`` on packed (time, id) keys
+    need no sort and no row numbers.
     """
-    vals = F.struct(*[F.col(c) for c in VALUES], F.col("id"))
-    first = F.min_by(vals, F.struct(F.col("open_time"), F.col("id")))
-    last = F.max_by(vals, F.struct(F.col("open_time"), -F.col("id")))
-    g = (bars.groupBy("market_pair_id", utc_day("open_time").alias("day"))
-         .agg(first.alias("f"), last.alias("l")))
-    same = F.col("f.id") == F.col("l.id")
+    first_key = time_id_key("open_time", "id")
+    last_key = time_id_key("open_time", "id", id_descending=True)
+    g = (bars.withColumns({"_first": first_key, "_last": last_key})
+         .groupBy("market_pair_id", utc_day("open_time").alias("day"))
+         .agg(*[F.min_by(c, "_first").alias(f"f_{c}") for c in VALUES + ["id"]],
+              *[F.max_by(c, "_last").alias(f"l_{c}") for c in VALUES + ["id"]]))
+    same = F.col("f_id") == F.col("l_id")
     return g.select(
         "market_pair_id", "day",
-        F.least("f.open_price", "l.open_price").alias("daily_open"),
-        F.greatest("f.high_price", "l.high_price").alias("daily_high"),
-        F.least("f.low_price", "l.low_price").alias("daily_low"),
-        F.greatest("f.close_price", "l.close_price").alias("daily_close"),
-        F.when(same, F.col("f.volume"))
-        .otherwise((F.col("f.volume") + F.col("l.volume")).cast("decimal(28,8)"))
+        F.least("f_open_price", "l_open_price").alias("daily_open"),
+        F.greatest("f_high_price", "l_high_price").alias("daily_high"),
+        F.least("f_low_price", "l_low_price").alias("daily_low"),
+        F.greatest("f_close_price", "l_close_price").alias("daily_close"),
+        F.when(same, F.col("f_volume"))
+        .otherwise((F.col("f_volume") + F.col("l_volume")).cast("decimal(28,8)"))
         .alias("daily_volume"),
     )
 
@@ -80,9 +82,8 @@ def resample_bars(bars: DataFrame, source: str, target: str = "1d") -> DataFrame
            .select("market_pair_id", "open_time", "id", *VALUES)
            .withColumn("bucket", start)
            .repartition("market_pair_id", "bucket"))
-    copy = F.min_by(F.struct(*[F.col(c) for c in VALUES]), F.col("id"))
-    once = (src.groupBy("market_pair_id", "bucket", "open_time").agg(copy.alias("b"))
-            .select("market_pair_id", "bucket", "open_time", "b.*"))
+    once = src.groupBy("market_pair_id", "bucket", "open_time").agg(
+        *[F.min_by(c, "id").alias(c) for c in VALUES])
     out = once.groupBy("market_pair_id", "bucket").agg(
         F.min_by("open_price", "open_time").alias("open_price"),
         F.max("high_price").alias("high_price"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe import schemas
-from marketframe.functions.columns import epoch_ms_to_second, epoch_ms_to_time
+from marketframe.functions.columns import epoch_ms_to_second, epoch_ms_to_time, time_id_key
 from marketframe.operators.windows import drop_page_tail
 
 ENVELOPE = ["response_id", "symbol", "timeframe", "page_no", "status", "fetched_at"]
@@ -160,15 +160,19 @@ def finished_klines(responses: DataFrame, timeframe: str | None = None,
 def collapse_copies(bars: DataFrame, key) -> DataFrame:
     """One row per ``key``: among differing copies the latest ``fetched_at``, then higher response id.
 
-    ``max_by`` over a struct aggregates with map-side partials, so copies
-    collapse before the shuffle and the key, which includes the open time,
-    spreads even a hot pair over many reducers.
+    Each column takes its value from the winning copy through ``max_by`` on
+    one packed (fetch time, response id) key, so the aggregate runs as a
+    hash aggregate with map-side partials; copies collapse before the
+    shuffle, and the key, which includes the open time, spreads even a hot
+    pair over many reducers. Copies sharing fetch time and response id are
+    the same delivery, so every column picks from the same copy.
     """
-    value_cols = [c for c in ("data_type", "open_price", "high_price", "low_price", "close_price",
-                              "volume", "close_time", "fetched_at", "response_id")
-                  if c not in key]
-    best = F.max_by(F.struct(*value_cols), F.struct("fetched_at", "response_id"))
-    return bars.groupBy(*key).agg(best.alias("b")).select(*key, "b.*")
+    value_cols = [c for c in ("open_price", "high_price", "low_price", "close_price", "volume",
+                              "close_time", "fetched_at", "response_id") if c not in key]
+    order = time_id_key("fetched_at", "response_id")
+    picked = bars.withColumn("_order", order).groupBy(*key).agg(
+        *[F.max_by(c, "_order").alias(c) for c in value_cols])
+    return picked.withColumn("data_type", F.lit(DATA_TYPE))
 
 
 def stitch_pages(responses: DataFrame, timeframe: str | None = None) -> DataFrame:
