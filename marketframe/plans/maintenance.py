@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 from marketframe import schemas
 from marketframe.plans.store import MarketStore
@@ -142,10 +141,16 @@ def _row_rules(df: DataFrame, name: str, schema: StructType) -> DataFrame:
 
 
 def _primary_key(df: DataFrame, name: str) -> DataFrame:
-    """Every row whose non-null id occurs more than once."""
-    counted = df.where(F.col("id").isNotNull()).select(
-        "id", F.count(F.lit(1)).over(Window.partitionBy("id")).alias("n"))
-    return counted.where(F.col("n") > 1).select(
+    """Every row whose non-null id occurs more than once.
+
+    Ids are counted with map-side partials (no sort of the table), then the
+    rows of repeated ids are picked by a semi-join, which Spark broadcasts
+    while the repeated ids are few; a heavily repeated id streams through it.
+    """
+    ids = df.where(F.col("id").isNotNull()).select("id")
+    repeated = ids.groupBy("id").count().where(F.col("count") > 1).select("id")
+    counted = ids.join(repeated, "id", "left_semi")
+    return counted.select(
         F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
         F.lit("id").alias("column_name"), F.col("id").alias("row_id"))
 

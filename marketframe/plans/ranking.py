@@ -206,8 +206,9 @@ def pair_log_series(bars: DataFrame, market_pair_id: int, as_of, days: int = 75,
                     trim: int = 14) -> DataFrame:
     """One pair's trimmed, newest-first series: ``position, open_time, close_price, log_close``."""
     window = flt.filter_trailing_days(flt.filter_timeframe(bars, "1d"), as_of, days)
-    one = window.where(F.col("market_pair_id") == F.lit(market_pair_id))
-    series = mom.trim_series_tail(mom.index_series(one, "desc"), trim)
+    one = (window.where(F.col("market_pair_id") == F.lit(market_pair_id))
+           .select("market_pair_id", "open_time", "close_price"))
+    series = mom.trim_series_tail(mom.place_series(one, "desc"), trim)
     return series.select(F.col("x").alias("position"), "open_time", "close_price",
                          log_close("close_price").alias("log_close"))
 
@@ -220,7 +221,7 @@ def trend_fit_by_period(bars: DataFrame, start, end) -> DataFrame:
     lo, hi = midnight(start), midnight(as_date(end) + dt.timedelta(days=1))
     daily = prune_months(flt.filter_timeframe(bars, "1d"), lo, hi).where(
         (F.col("open_time") >= ts_lit(lo)) & (F.col("open_time") < ts_lit(hi)))
-    series = mom.index_series(daily.select("market_pair_id", "open_time", "close_price"), "asc")
+    series = mom.place_series(daily.select("market_pair_id", "open_time", "close_price"), "asc")
     fit = mom.trend_fit(series)
     return fit.select("market_pair_id", "n", mom.rounded("slope"),
                       mom.rounded("intercept"), mom.rounded("r2"))
