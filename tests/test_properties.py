@@ -54,3 +54,21 @@ def test_fits_match_numpy_on_many_series(spark, order):
             assert got[pair] is None
         else:
             assert got[pair] == pytest.approx(want, rel=1e-7, abs=1e-12), pair
+
+
+def test_many_identical_copies_fit_like_row_by_row(spark):
+    # Made-up series: day 3 was stored 200 times over.
+    days = [(0, 1.0, 1), (1, 1.1, 1), (2, 1.05, 1), (3, 1.3, 200), (4, 1.2, 1), (5, 1.4, 1)]
+    rows, i = [], 0
+    for d, p, copies in days:
+        for _ in range(copies):
+            i += 1
+            rows.append(bar_row(i, 1, dt.datetime(2023, 3, 1) + dt.timedelta(days=d), p))
+    closes = bars(spark, rows).select("market_pair_id", "open_time", "close_price")
+    got = mom.score_series(closes, "asc", 3).collect()[0]
+    y = np.log([p for _, p, c in days for _ in range(c)])[:-3]
+    x = np.arange(len(y))
+    slope, icpt = np.polyfit(x, y, 1)
+    r2 = 1 - ((y - (slope * x + icpt)) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    assert got.n_points == len(y)
+    assert got.score == pytest.approx(slope * r2, rel=1e-9)
