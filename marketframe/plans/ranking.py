@@ -3,7 +3,8 @@
 A ranking is one lazy plan: one scan of the bars yields every candidate
 pair's coverage and mean daily volume, the top-k universe (at most k rows)
 is broadcast back into a second, time-pruned scan for the price window, and
-each universe pair's series is numbered, trimmed and fitted in one shuffle.
+each universe pair's series is numbered over its distinct rows, trimmed and
+fitted, with repeated bars collapsed before any window.
 Only the final ranking leaves the cluster.
 
 Universe variants (all take the k most liquid pairs by mean daily volume
