@@ -50,6 +50,20 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread raw responses over the cores before parsing, when they arrive in fewer parts.
+
+    Parsing bodies is the costly step. Many landed files already give one
+    task per file split, and then nothing is moved; a few large files would
+    otherwise be parsed by a few tasks, so only then are the rows spread
+    round-robin.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
 def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct responses into (good, rejects).
 
@@ -61,7 +75,7 @@ def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     their narrow envelope is de-duplicated, so no raw body is shuffled for
     them.
     """
-    parsed = responses.withColumn("klines", parsed_body())
+    parsed = spread(responses).withColumn("klines", parsed_body())
     failed = F.when(F.col("status") != OK_STATUS, F.lit("status")).when(
         F.col("klines").isNull(), F.lit("body"))
     tagged = parsed.withColumn("reason", failed)
@@ -78,7 +92,7 @@ def good_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     collapse on the bar key later anyway (copies are identical, so they
     cannot change the winner); it saves a shuffle of the raw bodies.
     """
-    src = distinct_responses(responses) if dedupe else responses
+    src = distinct_responses(responses) if dedupe else spread(responses)
     return (src.where(F.col("status") == OK_STATUS)
             .withColumn("klines", parsed_body())
             .where(F.col("klines").isNotNull())
