@@ -58,8 +58,12 @@ def spread(responses: DataFrame) -> DataFrame:
     otherwise be parsed by a few tasks, so only then are the rows spread
     round-robin.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
+    try:
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        parts = responses.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return responses
+    if parts < cores:
         return responses.repartition(cores)
     return responses
 
