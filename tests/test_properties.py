@@ -72,3 +72,15 @@ def test_many_identical_copies_fit_like_row_by_row(spark):
     r2 = 1 - ((y - (slope * x + icpt)) ** 2).sum() / ((y - y.mean()) ** 2).sum()
     assert got.n_points == len(y)
     assert got.score == pytest.approx(slope * r2, rel=1e-9)
+
+
+def test_place_series_matches_row_by_row_numbering(spark):
+    rows = [bar_row(i + 1, 1 + i % 3, dt.datetime(2023, 5, 1) + dt.timedelta(days=(i * 7) % 11),
+                    1 + (i % 4)) for i in range(60)]
+    closes = bars(spark, rows).select("market_pair_id", "open_time", "close_price")
+    for order in ("asc", "desc"):
+        plain = sorted((r.market_pair_id, r.x, r.open_time, r.close_price, r.series_len)
+                       for r in mom.index_series(closes, order).collect())
+        placed = sorted((r.market_pair_id, r.x, r.open_time, r.close_price, r.series_len)
+                        for r in mom.place_series(closes, order).collect())
+        assert plain == placed
