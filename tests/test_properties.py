@@ -84,3 +84,22 @@ def test_place_series_matches_row_by_row_numbering(spark):
         placed = sorted((r.market_pair_id, r.x, r.open_time, r.close_price, r.series_len)
                         for r in mom.place_series(closes, order).collect())
         assert plain == placed
+
+
+def test_packed_time_id_key_orders_like_the_pair(spark):
+    from marketframe.functions.columns import time_id_key
+
+    rng = np.random.default_rng(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for _ in range(400):
+        t = base + dt.timedelta(microseconds=int(rng.integers(-10**15, 10**15)))
+        rows.append((t, int(rng.integers(0, 2**62))))
+    rows += [(base, 5), (base, 2**63 - 1), (base, 0), (dt.datetime(1969, 12, 31, 23, 59), 7)]
+    df = spark.createDataFrame(rows, "t timestamp, id long")
+    got = df.select("t", "id", time_id_key("t", "id").alias("k"),
+                    time_id_key("t", "id", id_descending=True).alias("kd")).collect()
+    by_key = [(r.t, r.id) for r in sorted(got, key=lambda r: r.k)]
+    assert by_key == sorted((r.t, r.id) for r in got)
+    by_desc = [(r.t, r.id) for r in sorted(got, key=lambda r: r.kd)]
+    assert by_desc == sorted(((r.t, r.id) for r in got), key=lambda p: (p[0], -p[1]))
