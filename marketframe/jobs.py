@@ -40,11 +40,15 @@ def _tables(spark: SparkSession, folder: str) -> tb.MarketTables:
 
 
 def newest_daily_day(bars: DataFrame) -> dt.date:
-    """Day of the newest stored daily bar: the default ``as_of`` of the reports."""
-    newest = flt.filter_timeframe(bars, "1d").agg(F.max("open_time")).first()[0]
+    """Day of the newest stored daily bar: the default ``as_of`` of the reports.
+
+    The day is taken in the (UTC) session, not from a collected timestamp,
+    which Python would turn into the local time of the machine.
+    """
+    newest = flt.filter_timeframe(bars, "1d").agg(F.to_date(F.max("open_time"))).first()[0]
     if newest is None:
         raise ValueError("no daily bars stored")
-    return newest.date()
+    return newest
 
 
 def _as_of(t: tb.MarketTables, as_of):
