@@ -83,3 +83,13 @@ def test_coverage_counts_distinct_open_times(spark):
     for rows, ok in ((base, False), (dup, False), (intraday, True), (full, True)):
         got = agg.covered_pairs(bars(spark, rows), "2023-01-01", 330).count()
         assert got == (1 if ok else 0)
+
+
+def test_liquidity_stats_keeps_pairs_seen_by_only_one_side(spark):
+    rows = [bar_row(1, 1, day("2023-03-01"), 5, "4h"),          # coverage, no daily bar
+            bar_row(2, 2, day("2022-03-01"), 5, volume=10),     # daily bar before coverage
+            bar_row(3, 3, day("2023-03-01"), 5, volume=4),
+            bar_row(4, 3, day("2023-03-02"), 5, volume=6)]
+    got = {r.market_pair_id: (r.bar_count, r.n_bars, r.avg_daily_volume)
+           for r in agg.liquidity_stats(bars(spark, rows), "2023-01-01", "2022-01-01").collect()}
+    assert got == {1: (1, 0, None), 2: (0, 1, 10.0), 3: (2, 2, 5.0)}
