@@ -129,21 +129,21 @@ def fit(patterns: np.ndarray, weights: np.ndarray, rounds: int = 200) -> np.ndar
     Rules are taken as independent given the quality. For either class, each
     rule has its own rates of voting against, abstaining and voting for. A prior
     worth a hundredth of the documents says that rules rarely reject good documents
-    and often miss bad ones, which keeps the two classes in their places.
+    and often miss bad ones, which keeps the two classes in their places. At the start, documents that
+    two or more rules reject are taken for bad.
     """
     cast = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
     prior = np.array([[0.01, 0.14, 0.85], [0.45, 0.2, 0.35]])
     strength = 10 + 0.01 * weights.sum()
-    rates, share = np.repeat(prior[:, None], patterns.shape[1], axis=1), 0.9
-    good = np.full(len(patterns), share)
+    good = np.where((patterns < 0).sum(axis=1) > 1, 0.05, 0.95)
     for _ in range(rounds):
+        rates = []
+        for c, member in enumerate((good, 1 - good)):
+            seen = np.einsum("p,prv->rv", weights * member, cast) + strength * prior[c]
+            rates.append(seen / seen.sum(axis=1, keepdims=True))
+        share = (weights @ good + 0.9 * strength) / (weights.sum() + strength)
         log = np.einsum("prv,crv->pc", cast, np.log(rates))
-        odds = np.clip(log[:, 0] - log[:, 1] + np.log(share / (1 - share)), -500, 500)
-        new = 1 / (1 + np.exp(-odds))
-        for c, member in enumerate((new, 1 - new)):
-            seen = np.einsum("p,prv->rv", weights * member, cast)
-            rates[c] = (seen + strength * prior[c]) / (seen.sum(axis=1, keepdims=True) + strength)
-        share = (weights @ new + 0.9 * strength) / (weights.sum() + strength)
+        new = 1 / (1 + np.exp(-np.clip(log[:, 0] - log[:, 1] + np.log(share / (1 - share)), -500, 500)))
         done = np.abs(new - good).max(initial=0) < 1e-9
         good = new
         if done:
