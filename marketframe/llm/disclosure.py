@@ -64,9 +64,9 @@ def revealing_terms(docs: DataFrame, matches: DataFrame, least_docs: int, genera
     and pairs in fewer than ``least_docs`` documents are no evidence.
     """
     held = matches.where("value is not null")
-    known = held.groupBy("value").agg(F.countDistinct("doc_id").alias("n")).where(f"n >= {least_docs}").select("value")
-    near = (held.select("doc_id", "value", F.explode(F.regexp_extract_all("around", F.lit(TERM), F.lit(0))).alias("term")).join(known, "value", "left_semi")
-            .groupBy("value", "term").agg(F.countDistinct("doc_id").alias("both")).where(f"both >= {least_docs}")
+    known = held.groupBy("value").agg(F.countDistinct("row").alias("n")).where(f"n >= {least_docs}").select("value")
+    near = (held.select("row", "value", F.explode(F.regexp_extract_all("around", F.lit(TERM), F.lit(0))).alias("term")).join(known, "value", "left_semi")
+            .groupBy("value", "term").agg(F.countDistinct("row").alias("both")).where(f"both >= {least_docs}")
             .groupBy("term").agg(F.max("both").alias("both")))
     everywhere = _terms(docs).groupBy("term").agg(F.count("*").alias("n"))
     bits = F.log2(F.col("n") / F.col("both"))

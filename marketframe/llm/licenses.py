@@ -121,7 +121,7 @@ def _scan(index: TemplateIndex, data: np.ndarray, offsets: np.ndarray, least: fl
         if reached.get((doc, t), -1 << 60) >= shift:
             continue
         words = index.words[t]
-        base = max(0, shift - BAND)
+        base = max(0, shift - BAND, reached.get((doc, t), -1) + 1)
         n, head, tail = align(words, w.hash[start + base:start + min(int(w.per_doc[doc]), shift + len(words) + BAND)], shift - base)
         if n >= least * len(words):
             found.append((doc, t, n, start + base + head, start + base + tail))

@@ -163,7 +163,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     needed = rest.select("a").union(rest.select("b")).distinct()
     rest = _linked(rest, shingle_sets(docs.join(needed.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), percent)
 
-    joined = connected_components(first.union(rest))
+    joined = connected_components(staged(first.union(rest), "edges"))
     named = signed.select("doc_id", "n", "g1", "g2").join(classes, ["n", "g1", "g2"], "left")
     return (named.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id")))

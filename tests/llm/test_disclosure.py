@@ -44,11 +44,11 @@ def test_base_spans_match_plain_python(spark):
 
 def test_revealing_terms_are_replaced(spark):
     """Names and addresses are made up for the test."""
-    rows = [(i, f"Ask Quillon or The office: q@example.org, page {i}. Quillon", 0) for i in range(6)]
-    rows += [(10 + i, f"The weather {i} of Zanzibar", 0) for i in range(20)] + [(50, "Quillon wrote this. The end", 0), (51, None, None), (50, "Quillon wrote this. The end", 0)]
+    rows = [(i, f"ask Quillon or The office: q@example.org, page {i}. Quillon", 0) for i in range(6)]
+    rows += [(10 + i, f"The weather {i} of Zanzibar", 0) for i in range(20)] + [(50, "Quillon wrote this. The end", 0), (51, None, None), rows[0]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     clean = {r.doc_id: r for r in disclosure.sanitise(docs).collect()}
-    assert clean[0].text == "Ask  or The office: [email], page 0. " and clean[0].n_chars == len(clean[0].text)
+    assert clean[0].text == "ask  or The office: [email], page 0. " and clean[0].n_chars == len(clean[0].text)
     assert clean[50].text == " wrote this. The end" and clean[51].text is None and clean[10].text == rows[6][1]
     assert disclosure.sanitise(docs).count() == len(rows)
     assert disclosure.sanitise(docs.limit(0)).count() == 0
