@@ -91,7 +91,7 @@ def find_personal_data(docs: DataFrame, least_docs: int = 5, generalise: float =
     docs = narrow(docs, "doc_id", "text")
     matches = staged(base_matches(docs), "personal")
     terms = staged(revealing_terms(docs, matches, least_docs, generalise, remove), "terms")
-    marked = _terms(docs).join(terms, "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions"))
+    marked = staged(_terms(docs).join(terms, "term").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")), "marked")
     texts = docs.join(marked, "doc_id").select("doc_id", F.xxhash64("text").alias("digest"), "text", "actions").dropDuplicates(["doc_id", "digest"])
     located = texts.select("doc_id", "digest", "actions", F.explode(_located(texts, F.lit(TERM), F.lit(9), F.lit(True))).alias("x")).select("doc_id", "digest", "actions", "x.*")
     added = (_placed(located, ["doc_id", "digest"]).withColumn("kind", F.col("actions")[F.col("m")]).where("kind is not null")

@@ -98,22 +98,32 @@ def signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, items``: every document's whole set of shingle hashes."""
+    """``doc_id, bits, items``: every document's whole set of shingle hashes, and a parity sketch of it in 16,384 bits."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.slices(batch, "text"):
+            for part in ta.slices(batch, "text", 1 << 20):
                 doc, h = ta.shingles(ta.words(*ta.buffers(part.column("text")), lower=True), words)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _lists(np.bincount(doc, minlength=part.num_rows), h)], ["doc_id", "items"])
+                n = part.num_rows
+                bits = np.bincount(doc * 16384 + (ta.mix(h) >> np.uint64(50)).astype(np.int64), minlength=n * 16384) & 1
+                packed = np.packbits(bits.astype(np.uint8)).view(np.uint64)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _lists(np.full(n, 256), packed), _lists(np.bincount(doc, minlength=n), h)], ["doc_id", "bits", "items"])
+
+    return narrow(docs, "doc_id", "text").mapInArrow(sets, "doc_id long, bits array<long>, items array<long>")
 
-    return narrow(docs, "doc_id", "text").mapInArrow(sets, "doc_id long, items array<long>")
 
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets reach the threshold exactly.
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets reach the threshold exactly."""
-    both = (pairs.join(sets.selectExpr("doc_id a", "items items_a"), "a")
-            .join(sets.selectExpr("doc_id b", "items items_b"), "b")
-            .withColumn("common", F.size(F.array_intersect("items_a", "items_b"))))
-    return both.where(f"100 * common >= {percent} * (size(items_a) + size(items_b) - common)").select("a", "b")
+    Sketches rule out most other pairs before whole sets are brought together.
+    """
+    needed = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
+    sets = staged(shingle_sets(docs.join(needed, "doc_id", "left_semi"), words), "sets")
+    for column, differ in (("bits", "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"), ("items", "n + m - 2 * size(array_intersect(x, y))")):
+        side = sets.select("doc_id", F.size("items").alias("n"), column)
+        both = pairs.join(side.toDF("a", "n", "x"), "a").join(side.toDF("b", "m", "y"), "b")
+        pairs = both.where(f"(100 + {percent}) * ({differ}) <= (100 - {percent}) * (n + m)").select("a", "b").distinct()
+        pairs = staged(pairs, "pairs")
+    return pairs
 
 
 def _may_link(percent: int) -> str:
@@ -137,20 +147,18 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     docs = narrow(docs, "doc_id", "text")
     signed = staged(signatures(docs, words, percent, frequent_buckets(docs, words)), "signatures")
     classes = signed.where("n > 0").groupBy("n", "g1", "g2").agg(F.min("doc_id").alias("class_id"))
-    leaders = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leaders = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
     step = math.log(100 / percent) if percent < 100 else 1.0
     listed = leaders.select("doc_id", F.floor(F.log("n") / step).alias("block"), F.posexplode("prefix").alias("pos", "token"))
     shared = listed.join(listed.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token", "left_semi")
-    lists = staged(shared.join(leaders.select("doc_id", "n", *SKETCH), "doc_id"), "lists")
+    lists = staged(shared.join(leaders.select("doc_id", "n", *SKETCH).distinct(), "doc_id"), "lists")
 
     test = _may_link(percent)
     heads = lists.groupBy("token", "block").agg(F.min_by(F.struct("doc_id", "n", "pos", *SKETCH), "doc_id").alias("h")).select("token", "block", "h.*")
     attached = (lists.alias("l").join(heads.alias("r"), ["token", "block"]).where("r.doc_id < l.doc_id and " + test)
                 .groupBy(F.col("l.doc_id").alias("a")).agg(F.min("r.doc_id").alias("b")))
-    first = staged(attached, "attached")
-    needed = first.select("a").union(first.select("b")).distinct()
-    first = staged(_linked(first, shingle_sets(docs.join(needed.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), percent), "links")
+    first = _linked(staged(attached, "attached"), docs, words, percent)
 
     rooted = lists.join(first.selectExpr("a doc_id", "b root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     main = rooted.groupBy("token").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token", "main")
@@ -159,9 +167,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     left_open = (probes.alias("l").join(open_lists.alias("r"), ["token", "block"])
                  .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + test)
                  .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
-    rest = staged(left_open, "open")
-    needed = rest.select("a").union(rest.select("b")).distinct()
-    rest = _linked(rest, shingle_sets(docs.join(needed.withColumnRenamed("a", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), percent)
+    rest = _linked(staged(left_open, "open"), docs, words, percent)
 
     joined = connected_components(staged(first.union(rest), "edges"))
     named = signed.select("doc_id", "n", "g1", "g2").join(classes, ["n", "g1", "g2"], "left")
