@@ -150,19 +150,23 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     leaders = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
     step = math.log(100 / percent) if percent < 100 else 1.0
-    listed = leaders.select("doc_id", F.floor(F.log("n") / step).alias("block"), F.posexplode("prefix").alias("pos", "token"))
+    listed = staged(leaders.select("doc_id", F.floor(F.log("n") / step).cast("int").alias("block"), F.posexplode("prefix").alias("pos", "token")), "listed")
     shared = listed.join(listed.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token", "left_semi")
-    lists = staged(shared.join(leaders.select("doc_id", "n", *SKETCH).distinct(), "doc_id"), "lists")
+    facts = staged(leaders.select("doc_id", "n", *SKETCH).distinct(), "facts")
+    lists = staged(shared.join(facts.select("doc_id", "n"), "doc_id"), "lists")
 
     test = _may_link(percent)
-    heads = lists.groupBy("token", "block").agg(F.min_by(F.struct("doc_id", "n", "pos", *SKETCH), "doc_id").alias("h")).select("token", "block", "h.*")
-    attached = (lists.alias("l").join(heads.alias("r"), ["token", "block"]).where("r.doc_id < l.doc_id and " + test)
-                .groupBy(F.col("l.doc_id").alias("a")).agg(F.min("r.doc_id").alias("b")))
+    heads = lists.groupBy("token", "block").agg(F.min("doc_id").alias("b"))
+    offered = lists.join(heads, ["token", "block"]).where("b < doc_id").select(F.col("doc_id").alias("a"), "b").distinct()
+    side = facts.withColumn("pos", F.lit(0))
+    attached = (offered.join(side.alias("l"), F.col("a") == F.col("l.doc_id")).join(side.alias("r"), F.col("b") == F.col("r.doc_id"))
+                .where(test).groupBy("a").agg(F.min("b").alias("b")))
     first = _linked(staged(attached, "attached"), docs, words, percent)
 
     rooted = lists.join(first.selectExpr("a doc_id", "b root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    main = rooted.groupBy("token").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token", "main")
-    open_lists = rooted.join(main, "token")
+    main = (rooted.groupBy("token", "root").agg(F.count("*").alias("sets")).groupBy("token")
+            .agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("token", "main"))
+    open_lists = staged(rooted.drop("n").join(main, "token").join(facts, "doc_id"), "open-lists")
     probes = open_lists.where("root <> main").withColumn("block", F.explode(F.expr("array(block - 1, block, block + 1)")))
     left_open = (probes.alias("l").join(open_lists.alias("r"), ["token", "block"])
                  .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + test)
