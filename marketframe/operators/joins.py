@@ -76,10 +76,9 @@ def restrict_to_covered(bars: DataFrame, covered: DataFrame) -> DataFrame:
 def restrict_to_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Bars of a top-k universe with the universe's symbol attached.
 
-    The universe is at most k rows, so broadcasting it is bounded whatever the
-    size of the bar table.
+    Spark broadcasts the universe if its size allows, and shuffles otherwise.
     """
-    return bars.join(F.broadcast(universe.select("market_pair_id", "symbol")), "market_pair_id")
+    return bars.join(universe.select("market_pair_id", "symbol"), "market_pair_id")
 
 
 def bars_at_latest_time(quote_bars_df: DataFrame, timeframe: str = "1d") -> DataFrame:

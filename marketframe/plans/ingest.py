@@ -82,6 +82,9 @@ def assign_ids(new: DataFrame, existing: DataFrame, order_by: list[Column] | Non
     return new.withColumn("id", ids.cast("bigint"))
 
 
+VALUE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
+
+
 def plan_incremental_fetch(tables, timeframe: str = "1d", quote: str = "BTC",
                            scope: str = "pair") -> DataFrame:
     """Work table for an outside fetcher: per pair of ``quote``, where its next request starts.
@@ -183,30 +186,43 @@ def decoded_bars(responses: DataFrame, pairs: DataFrame, timeframe: str | None =
     symbol. Re-delivered responses are identical, so they are absorbed by the
     same collapse without a separate shuffle of the raw bodies.
     """
-    finished = kl.finished_klines(responses, timeframe)
+    finished = kl.finished_klines(responses, timeframe).where(usable_bar())
     merged = kl.collapse_copies(finished, ["symbol", "timeframe", "open_time"])
     ids = pairs.select(F.col("id").alias("market_pair_id"), "symbol")
     return merged.join(ids, "symbol").select(*OUTPUT_BAR_COLUMNS)
 
 
+def usable_bar() -> Column:
+    """Whether a decoded bar has an open time and every price and volume; others cannot be stored."""
+    usable = F.col("open_time").isNotNull()
+    for c in VALUE_COLUMNS:
+        usable = usable & F.col(c).isNotNull()
+    return usable
+
+
 def not_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Bars whose (pair, timeframe, open time) is not in the stored table.
 
-    When the stored table is month-partitioned, it is first cut to the
-    incoming bars' months, which Spark turns into partition pruning; the
-    anti-join then only compares keys of those months.
+    A month-partitioned table is read only for the months the bars open in. Their
+    list is taken from ``bars``, which should be a written table; it grows with
+    the calendar, not with the number of bars.
     """
-    keys = stored.select(*schemas.BAR_KEY, *([schemas.OPEN_MONTH]
-                                             if schemas.OPEN_MONTH in stored.columns else []))
-    if schemas.OPEN_MONTH in keys.columns:
-        months = bars.select(F.trunc(F.col("open_time"), "month").alias(schemas.OPEN_MONTH)).distinct()
-        keys = keys.join(months, schemas.OPEN_MONTH, "left_semi").drop(schemas.OPEN_MONTH)
+    keys = in_months_of(bars, stored).select(*schemas.BAR_KEY)
     return bars.join(keys, schemas.BAR_KEY, "left_anti")
 
 
+def in_months_of(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored bars of the months that ``bars`` open in; all of them if the table has no months."""
+    if schemas.OPEN_MONTH not in stored.columns:
+        return stored
+    months = bars.select(F.trunc(F.col("open_time"), "month").alias("m")).distinct().collect()
+    return stored.where(F.col(schemas.OPEN_MONTH).isin([r.m for r in months if r.m is not None]))
+
+
 def pairs_with_bars(stored: DataFrame, timeframe: str) -> DataFrame:
     """Pair ids holding at least one stored bar of ``timeframe`` (from bars or a bar summary)."""
-    return (stored.where(F.col("timeframe") == F.lit(timeframe))
+    held = F.col("last_open_time" if "last_open_time" in stored.columns else "open_time").isNotNull()
+    return (stored.where((F.col("timeframe") == F.lit(timeframe)) & held)
             .select("market_pair_id").distinct())
 
 
@@ -246,9 +262,6 @@ def update_candidates(responses: DataFrame, tables, quote: str = "BTC",
                       tables.ohlcv)
 
 
-VALUE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
-
-
 def conflicting_copies(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming bars whose key is stored with other prices or volume, with the stored values.
 
@@ -257,10 +270,7 @@ def conflicting_copies(bars: DataFrame, stored: DataFrame) -> DataFrame:
     the incoming months, like the stored-bar check.
     """
     cols = [*schemas.BAR_KEY, *VALUE_COLUMNS]
-    if schemas.OPEN_MONTH in stored.columns:
-        months = bars.select(F.trunc(F.col("open_time"), "month").alias(schemas.OPEN_MONTH)).distinct()
-        stored = stored.join(months, schemas.OPEN_MONTH, "left_semi")
-    s = stored.select(*schemas.BAR_KEY, *[F.col(c).alias(f"stored_{c}") for c in VALUE_COLUMNS])
+    s = in_months_of(bars, stored).select(*schemas.BAR_KEY, *[F.col(c).alias(f"stored_{c}") for c in VALUE_COLUMNS])
     differs = F.lit(False)
     for c in VALUE_COLUMNS:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
@@ -305,12 +315,32 @@ def write_rejects(store: MarketStore, responses: DataFrame) -> DataFrame:
     return fresh.join(logged.select("response_id"), "response_id", "left_anti")
 
 
+BAR_REJECTS_SCHEMA = "response_id bigint, symbol string, timeframe string, position bigint"
+
+
+def write_bar_rejects(store: MarketStore, responses: DataFrame) -> None:
+    """Append finished klines that cannot be stored to the ``bar_rejects`` log, each once."""
+    key = ["response_id", "position"]
+    rejects = (kl.finished_klines(responses).where(~usable_bar())
+               .select("response_id", "symbol", "timeframe", "position").dropDuplicates(key))
+    try:
+        rejects = rejects.join(store.read_log("bar_rejects", BAR_REJECTS_SCHEMA).select(*key), key, "left_anti")
+    except AnalysisException:
+        pass  # nothing logged yet
+    store.append_log(rejects.select("response_id", "symbol", "timeframe", "position"), "bar_rejects")
+
+
 def backfill_bars(store: MarketStore, responses: DataFrame, quote: str = "BTC",
                   timeframe: str = "1d", load_time=None) -> DataFrame:
     """Load the landed history of every ``quote`` pair without stored bars of ``timeframe``."""
     write_rejects(store, responses)
-    bars = backfill_candidates(responses, store.tables(), quote, timeframe, store.bar_summary())
-    return write_bars(store, bars, "backfill", load_time)
+    write_bar_rejects(store, responses)
+    tables = store.tables()
+    bars = store.stage(backfill_candidates(responses, tables, quote, timeframe, store.bar_summary()),
+                       "backfill_candidates")
+    new = write_bars(store, not_stored(bars, tables.ohlcv), "backfill", load_time)
+    store.record_bars(bars)
+    return new
 
 
 def incremental_update(store: MarketStore, responses: DataFrame, quote: str = "BTC",
@@ -322,6 +352,7 @@ def incremental_update(store: MarketStore, responses: DataFrame, quote: str = "B
     of their key go to the ``bar_conflicts`` log; the stored copy is kept.
     """
     write_rejects(store, responses)
+    write_bar_rejects(store, responses)
     t = store.tables()
     eligible = store.stage(eligible_update_bars(responses, t, quote, timeframe,
                                                 store.bar_summary()), "update_candidates")
@@ -332,8 +363,10 @@ def incremental_update(store: MarketStore, responses: DataFrame, quote: str = "B
 
 def append_bars(store: MarketStore, responses: DataFrame, load_time=None) -> DataFrame:
     """Append every finished bar of any pair and timeframe that the bar table does not hold."""
-    bars = append_candidates(responses, store.tables())
-    return write_bars(store, bars, "append", load_time)
+    write_bar_rejects(store, responses)
+    tables = store.tables()
+    bars = store.stage(decoded_bars(responses, tables.market_pairs), "append_candidates")
+    return write_bars(store, not_stored(bars, tables.ohlcv), "append", load_time)
 
 
 def seed_exchange(store: MarketStore, exchanges: DataFrame, exchange_id: int = 1) -> DataFrame:

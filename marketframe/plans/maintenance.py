@@ -29,7 +29,7 @@ def create_tables(store: MarketStore, templates: dict[str, DataFrame] | None = N
             continue
         empty = spark.createDataFrame([], declared).write.mode("ignore")
         if name == "ohlcv":
-            empty.partitionBy(schemas.OPEN_MONTH).parquet(store.path(name))
+            write_columns(store)
             store.start_summary()
         else:
             empty.parquet(store.path(name))
@@ -39,10 +39,18 @@ def create_tables(store: MarketStore, templates: dict[str, DataFrame] | None = N
     return spark.createDataFrame(rows, COLUMN_LISTING)
 
 
+def write_columns(store: MarketStore) -> None:
+    """A file without rows in a month of its own, so that any reader sees an empty bar table's columns."""
+    bars = store.spark.createDataFrame([], schemas.OHLCV)
+    bars.write.mode("append").parquet(f"{store.path('ohlcv')}/{schemas.OPEN_MONTH}=1970-01-01")
+
+
 def clear_bars(store: MarketStore) -> DataFrame:
     """Delete every stored bar, keeping the bar table and its schema; other tables are untouched."""
     empty = store.spark.createDataFrame([], schemas.OHLCV_STORED)
-    empty.write.mode("overwrite").partitionBy(schemas.OPEN_MONTH).parquet(store.path("ohlcv"))
+    (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(schemas.OPEN_MONTH).parquet(store.path("ohlcv")))
+    write_columns(store)
     store.reset_summary()
     return store.read("ohlcv").select(*schemas.OHLCV.fieldNames())
 

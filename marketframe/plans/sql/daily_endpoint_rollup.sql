@@ -1,14 +1,12 @@
-WITH numbered AS (
-    SELECT *, CAST(timezone('UTC', open_time) AS DATE) AS day,
-           row_number() OVER (PARTITION BY market_pair_id, CAST(timezone('UTC', open_time) AS DATE)
-                              ORDER BY open_time, id) AS rn_asc,
-           row_number() OVER (PARTITION BY market_pair_id, CAST(timezone('UTC', open_time) AS DATE)
-                              ORDER BY open_time DESC, id) AS rn_desc
-    FROM ohlcv
+SELECT market_pair_id, day,
+       least(head.open_price, tail.open_price) AS daily_open,
+       greatest(head.high_price, tail.high_price) AS daily_high,
+       least(head.low_price, tail.low_price) AS daily_low,
+       greatest(head.close_price, tail.close_price) AS daily_close,
+       CAST(head.volume + if(head.id = tail.id, 0, tail.volume) AS DECIMAL(28, 8)) AS daily_volume
+FROM (
+    SELECT market_pair_id, CAST(timezone('UTC', open_time) AS DATE) AS day,
+           first(bar ORDER BY open_time, id) AS head, first(bar ORDER BY open_time DESC, id) AS tail
+    FROM (SELECT market_pair_id, open_time, id, ohlcv AS bar FROM ohlcv)
+    GROUP BY ALL
 )
-SELECT market_pair_id, day, min(open_price) AS daily_open, max(high_price) AS daily_high,
-       min(low_price) AS daily_low, max(close_price) AS daily_close,
-       CAST(sum(volume) AS DECIMAL(28, 8)) AS daily_volume
-FROM numbered
-WHERE rn_asc = 1 OR rn_desc = 1
-GROUP BY market_pair_id, day

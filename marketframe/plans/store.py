@@ -32,9 +32,7 @@ from marketframe.session import ensure_utc
 from marketframe.sources.tables import MarketTables, check_schema
 
 SUMMARY = "_state/bar_summary"
-# The summary gains one small file per load; past this many it is compacted.
-SUMMARY_MAX_FILES = 64
-SUMMARY_SCHEMA = "market_pair_id bigint, timeframe string, last_open_time timestamp, max_id bigint"
+SUMMARY_SCHEMA = "market_pair_id bigint, timeframe string, last_open_time timestamp, max_id bigint, generation bigint"
 
 
 def summarize_bars(bars: DataFrame) -> DataFrame:
@@ -104,34 +102,49 @@ class MarketStore:
         except AnalysisException:
             return False
 
+    def _write_summary(self, rows: DataFrame, generation: int) -> None:
+        """Append rows to the summary; a commit is all or nothing, and no file is ever replaced."""
+        (rows.select("market_pair_id", "timeframe", "last_open_time", "max_id",
+                     F.lit(generation).cast("bigint").alias("generation"))
+         .write.mode("append").parquet(f"{self.location}/{SUMMARY}"))
+
+    def _summary_files(self) -> DataFrame:
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.location}/{SUMMARY}")
+
+    def _generation(self) -> int:
+        return self._summary_files().agg(F.max("generation")).first()[0] or 0
+
     def start_summary(self) -> None:
         """An empty bar summary, for a bar table created empty just now."""
-        empty = self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        empty.write.mode("ignore").parquet(f"{self.location}/{SUMMARY}")
-
-    def reset_summary(self) -> None:
-        """Rebuild the bar summary from the bar table (one scan of its key columns)."""
-        staged = self.stage(summarize_bars(self.read("ohlcv")), "bar_summary")
-        staged.write.mode("overwrite").parquet(f"{self.location}/{SUMMARY}")
+        if not self._summary_exists():
+            self._write_summary(self._generation_mark(), 0)
 
-    def _summary_rows(self) -> DataFrame:
-        raw = self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.location}/{SUMMARY}")
-        return summarize_bars(raw.withColumnRenamed("last_open_time", "open_time")
-                              .withColumnRenamed("max_id", "id"))
+    def _generation_mark(self) -> DataFrame:
+        """A row of nulls: it records a generation even when the bar table is empty."""
+        return self.spark.createDataFrame([(None, None, None, None, None)], SUMMARY_SCHEMA)
 
-    def compact_summary(self) -> None:
-        """Rewrite the summary as one row per pair and timeframe (it never reads the bars)."""
-        staged = self.stage(self._summary_rows(), "bar_summary")
-        staged.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/{SUMMARY}")
+    def reset_summary(self) -> None:
+        """Start a new generation of the summary from the bar table; older ones no longer count."""
+        generation = self._generation() + 1 if self._summary_exists() else 0
+        rows = summarize_bars(self.read("ohlcv"))
+        self._write_summary(rows.unionByName(self._generation_mark().drop("generation")), generation)
 
     def bar_summary(self) -> DataFrame:
-        """Per pair and timeframe: ``last_open_time`` and ``max_id`` of the stored bars."""
+        """Per pair and timeframe: ``last_open_time`` of its stored bars and the highest id given out.
+
+        ``last_open_time`` is null where ids were claimed but no bars arrived,
+        as after a write that failed.
+        """
         if not self._summary_exists():
             self.reset_summary()
-        path = f"{self.location}/{SUMMARY}"
-        if len(self.spark.read.schema(SUMMARY_SCHEMA).parquet(path).inputFiles()) > SUMMARY_MAX_FILES:
-            self.compact_summary()
-        return self._summary_rows()
+        current = self._summary_files().where(F.col("generation") == F.lit(self._generation()))
+        return (current.where("market_pair_id is not null").groupBy("market_pair_id", "timeframe")
+                .agg(F.max("last_open_time").alias("last_open_time"), F.max("max_id").alias("max_id")))
+
+    def record_bars(self, bars: DataFrame) -> None:
+        """Note in the summary that these bars are stored."""
+        held = bars.groupBy("market_pair_id", "timeframe").agg(F.max("open_time").alias("last_open_time"))
+        self._write_summary(held.withColumn("max_id", F.lit(None).cast("bigint")), self._generation())
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to a stored table; bars go to month folders, sorted by pair and time."""
@@ -139,13 +152,17 @@ class MarketStore:
         if name == "ohlcv":
             if not self._summary_exists():
                 self.reset_summary()
-            summarize_bars(df).write.mode("append").parquet(f"{self.location}/{SUMMARY}")
+            # Ids are claimed before the write and bars recorded after it, so that a failed
+            # write neither hides missing bars nor lets ids be given out twice.
+            claimed = summarize_bars(df).withColumn("last_open_time", F.lit(None).cast("timestamp"))
+            self._write_summary(claimed, self._generation())
             rows = df.withColumn(schemas.OPEN_MONTH, F.trunc(F.col("open_time"), "month"))
             rows = rows.select(*declared.fieldNames())
             # Range partitioning splits a hot pair's month over several files by time.
             order = [schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time"]
             (rows.repartitionByRange(*order).sortWithinPartitions(*order)
              .write.mode("append").partitionBy(schemas.OPEN_MONTH).parquet(self.path(name)))
+            self.record_bars(df)
         else:
             df.select(*declared.fieldNames()).write.mode("append").parquet(self.path(name))
 

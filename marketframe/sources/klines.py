@@ -41,8 +41,16 @@ def concat_pages(*pages: DataFrame) -> DataFrame:
 
 
 def parsed_body() -> Column:
-    """The body as ``array<array<string>>``; null when it is empty, not JSON or not an array."""
-    return F.from_json(F.col("body"), schemas.KLINE_BODY)
+    """The body as ``array<array<string>>``; null when it is empty or the whole of it is not a JSON array.
+
+    Bare numbers are quoted first, so that they keep the digits they were sent
+    with. An array that holds no klines is empty.
+    """
+    quoted = F.regexp_replace("body", r"([\[,]\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,\]])", '$1"$2"')
+    other = F.from_json("body", "array<string>")
+    empty = F.from_json(F.lit("[]"), schemas.KLINE_BODY)
+    parsed = F.coalesce(F.from_json(quoted, schemas.KLINE_BODY), F.when(other.isNotNull(), empty))
+    return F.when(F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*$"), parsed)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -50,24 +58,6 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Spread raw responses over the cores before parsing, when they arrive in fewer parts.
-
-    Parsing bodies is the costly step. Many landed files already give one
-    task per file split, and then nothing is moved; a few large files would
-    otherwise be parsed by a few tasks, so only then are the rows spread
-    round-robin.
-    """
-    try:
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        parts = responses.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
-        return responses
-    if parts < cores:
-        return responses.repartition(cores)
-    return responses
-
-
 def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct responses into (good, rejects).
 
@@ -79,7 +69,7 @@ def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     their narrow envelope is de-duplicated, so no raw body is shuffled for
     them.
     """
-    parsed = spread(responses).withColumn("klines", parsed_body())
+    parsed = responses.withColumn("klines", parsed_body())
     failed = F.when(F.col("status") != OK_STATUS, F.lit("status")).when(
         F.col("klines").isNull(), F.lit("body"))
     tagged = parsed.withColumn("reason", failed)
@@ -96,7 +86,7 @@ def good_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     collapse on the bar key later anyway (copies are identical, so they
     cannot change the winner); it saves a shuffle of the raw bodies.
     """
-    src = distinct_responses(responses) if dedupe else spread(responses)
+    src = distinct_responses(responses) if dedupe else responses
     return (src.where(F.col("status") == OK_STATUS)
             .withColumn("klines", parsed_body())
             .where(F.col("klines").isNotNull())

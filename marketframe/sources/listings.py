@@ -53,9 +53,9 @@ def first_occurrences(entries: DataFrame) -> DataFrame:
 
 def kept_entries(listings: DataFrame, exchange_id: int = 1,
                  quotes: Iterable[str] = ("USDT", "BTC")) -> DataFrame:
-    """Complete, first-occurrence entries of the newest listing whose quote is in ``quotes``."""
+    """Complete entries of the newest listing whose quote is in ``quotes``."""
     complete, _ = split_null_entries(newest_listing(listings, exchange_id))
-    return first_occurrences(complete).where(F.col("quote_asset").isin(list(quotes)))
+    return complete.where(F.col("quote_asset").isin(list(quotes)))
 
 
 def currency_symbols(entries: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketframe import schemas
+from marketframe.functions.columns import ts_lit
 from marketframe.session import ensure_utc
 
 
@@ -56,7 +59,7 @@ def scan_table(spark: SparkSession, path: str, name: str, strict: bool = True) -
         # Spark appends partition columns discovered from the folder names.
         return spark.read.schema(declared).parquet(path)
     stored = declared
-    footer = spark.read.parquet(path).schema
+    footer = spark.read.option("mergeSchema", True).parquet(path).schema
     if name == "ohlcv" and schemas.OPEN_MONTH in footer.fieldNames():
         stored = schemas.OHLCV_STORED
     check_schema(footer, stored, f"{name} at {path}")
@@ -133,6 +136,11 @@ def append_jdbc(df: DataFrame, url: str, name: str, properties: dict | None = No
     writer.save()
 
 
+def _day(value) -> Column:
+    """The UTC day of a date, text or datetime bound, whatever the host's time zone."""
+    return (ts_lit(value) if isinstance(value, dt.datetime) else F.lit(value)).cast("date")
+
+
 def prune_months(bars: DataFrame, start=None, end=None) -> DataFrame:
     """Add ``open_month`` bounds matching an ``open_time`` range, when the table has them.
 
@@ -142,7 +150,7 @@ def prune_months(bars: DataFrame, start=None, end=None) -> DataFrame:
     if schemas.OPEN_MONTH not in bars.columns:
         return bars
     if start is not None:
-        bars = bars.where(F.col(schemas.OPEN_MONTH) >= F.trunc(F.lit(start).cast("date"), "month"))
+        bars = bars.where(F.col(schemas.OPEN_MONTH) >= F.trunc(_day(start), "month"))
     if end is not None:
-        bars = bars.where(F.col(schemas.OPEN_MONTH) <= F.trunc(F.lit(end).cast("date"), "month"))
+        bars = bars.where(F.col(schemas.OPEN_MONTH) <= F.trunc(_day(end), "month"))
     return bars

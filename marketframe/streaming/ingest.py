@@ -21,15 +21,16 @@ from marketframe.plans.store import MarketStore
 from marketframe.session import ensure_utc
 
 
-def response_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def response_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses under ``landing`` (Parquet files) as a stream, with the declared schema."""
-    return (ensure_utc(spark).readStream.schema(schemas.KLINE_RESPONSES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+    stream = ensure_utc(spark).readStream.schema(schemas.KLINE_RESPONSES)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing)
 
 
 def stream_ingest(spark: SparkSession, landing: str, location: str, checkpoint: str,
-                  quote: str = "BTC", timeframe: str = "1d", max_files_per_trigger: int = 1,
+                  quote: str = "BTC", timeframe: str = "1d", max_files_per_trigger: int | None = None,
                   load_time=None, available_now: bool = True):
     """Append finished ``quote`` bars of ``timeframe`` to the store at ``location`` as responses land.
 

@@ -166,10 +166,8 @@ def test_differing_copy_of_a_stored_bar_is_reported(spark, scratch):
             for c in conflicts] == [(1, dt.datetime(2024, 1, 5), 99, 14)]
 
 
-def test_summary_compaction_keeps_contents(spark, scratch):
+def test_rebuilt_summary_keeps_contents(spark, scratch):
     store = seeded_store(spark, f"{scratch}/store")
     before = sorted(store.bar_summary().collect())
-    store.compact_summary()
+    store.reset_summary()
     assert sorted(store.bar_summary().collect()) == before
-    path = f"{store.location}/_state/bar_summary"
-    assert len(spark.read.parquet(path).inputFiles()) == 1

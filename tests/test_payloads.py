@@ -83,7 +83,7 @@ def test_listing_entries_and_currency_order(spark):
     lst = listing(spark, rows)
     info = ls.read_exchange_info(lst.unionByName(lst))
     assert info.count() == 8
-    kept = ls.kept_entries(lst, 1).orderBy("position").collect()
+    kept = ls.first_occurrences(ls.kept_entries(lst, 1)).orderBy("position").collect()
     assert [(r.symbol, r.position) for r in kept] == [("ETHBTC", 0), ("ETHUSDT", 1), ("DOTBTC", 5)]
     seen = {r.symbol: r.first_seen for r in ls.currency_symbols(ls.kept_entries(lst, 1)).collect()}
     assert seen == {"ETH": 0, "BTC": 1, "USDT": 3, "DOT": 10}
