@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import week_anchor_of
 from marketframe.operators import aggregates as agg
+from marketframe.operators import continuity
 from marketframe.operators import filters as flt
 from marketframe.operators import joins
+from marketframe.operators import ordering
 from marketframe.operators import resample as rs
 from marketframe.operators import windows as win
+from marketframe.plans import backtest
 from marketframe.plans import ingest as ing
 from marketframe.plans import maintenance as mt
 from marketframe.plans import ranking as rk
@@ -388,3 +391,39 @@ def update_conflicts(spark, folder, quote=QUOTE, timeframe=TIMEFRAME):
     t = _tables(spark, folder)
     eligible = ing.eligible_update_bars(_responses(spark, folder), t, quote, timeframe)
     return ing.conflicting_copies(eligible, t.ohlcv)
+
+
+def concat_pages(spark, folder):
+    """Finished klines of the first and second landed batch of responses in one feed."""
+    batches = {"first": "kline_responses", "second": "new_kline_responses"}
+    return kl.concat_pages({name: tb.read_payload(spark, folder, table) for name, table in batches.items()})
+
+
+def plan_gap_fetch(spark, folder):
+    """Holes inside stored histories, as requests for an outside fetcher."""
+    t = _tables(spark, folder)
+    return continuity.missing_stretches(t.ohlcv, t.market_pairs)
+
+
+def reconcile_timeframes(spark, folder):
+    """Daily, weekly and monthly bars that disagree with the finer bars they span."""
+    return continuity.reconcile_timeframes(_tables(spark, folder).ohlcv)
+
+
+def momentum_backtest(spark, folder, first_anchor="2023-01-01", last_anchor="2024-01-07"):
+    """Returns of the weekly ranking's buckets over the week after each Sunday."""
+    t = _tables(spark, folder)
+    return backtest.momentum_backtest(t.ohlcv, t.market_pairs, first_anchor, last_anchor)
+
+
+def export_ordered_closes(spark, folder, location=None):
+    """Write every stored daily close by symbol, newest first, to files in that order; return them.
+
+    Without ``location`` the files go to a fresh folder under the session's checkpoint directory.
+    """
+    t = _tables(spark, folder)
+    names = t.market_pairs.select(F.col("id").alias("market_pair_id"), "symbol")
+    closes = (flt.filter_timeframe(t.ohlcv, TIMEFRAME).join(names, "market_pair_id")
+              .select("symbol", "market_pair_id", "id", "open_time", "close_price"))
+    return ordering.write_in_order(ordering.order_series(closes), fresh_location(spark, "sorted_closes"),
+                                   location or fresh_location(spark, "export_ordered_closes"))

@@ -82,7 +82,7 @@ def assign_ids(new: DataFrame, existing: DataFrame, order_by: list[Column] | Non
     return new.withColumn("id", ids.cast("bigint"))
 
 
-VALUE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
+VALUE_COLUMNS = kl.VALUE_COLUMNS
 
 
 def plan_incremental_fetch(tables, timeframe: str = "1d", quote: str = "BTC",
@@ -166,16 +166,20 @@ def load_trading_pairs(store: MarketStore, listings: DataFrame, exchange_id: int
     complete, quarantined = ls.split_null_entries(entries)
     kept = ls.first_occurrences(complete).where(F.col("quote_asset").isin(list(quotes)))
     kept = store.stage(kept, "listing_entries")
+    store.append_log(quarantined, "listing_quarantine")
+    new_cur, new_pairs = register_entries(store, kept, exchange_id, load_time)
+    return PairLoad(new_cur, new_pairs, quarantined)
+
+
+def register_entries(store: MarketStore, entries: DataFrame, exchange_id: int, load_time=None) -> tuple[DataFrame, DataFrame]:
+    """Append the currencies and pairs of staged listing entries that are not stored yet; return both."""
     existing = store.tables()
-    new_cur = store.stage(upsert_currencies(existing.cryptocurrencies, kept, load_time),
-                          "cryptocurrencies")
+    new_cur = store.stage(upsert_currencies(existing.cryptocurrencies, entries, load_time), "cryptocurrencies")
     all_cur = existing.cryptocurrencies.select("id", "symbol").unionByName(new_cur.select("id", "symbol"))
-    new_pairs = store.stage(register_pairs(existing.market_pairs, kept, all_cur, exchange_id,
-                                           load_time), "market_pairs")
-    store.append_log(quarantined, "listing_quarantine")
+    new_pairs = store.stage(register_pairs(existing.market_pairs, entries, all_cur, exchange_id, load_time), "market_pairs")
     store.append(new_cur, "cryptocurrencies")
     store.append(new_pairs, "market_pairs")
-    return PairLoad(new_cur, new_pairs, quarantined)
+    return new_cur, new_pairs
 
 
 def decoded_bars(responses: DataFrame, pairs: DataFrame, timeframe: str | None = None) -> DataFrame:
@@ -186,20 +190,12 @@ def decoded_bars(responses: DataFrame, pairs: DataFrame, timeframe: str | None =
     symbol. Re-delivered responses are identical, so they are absorbed by the
     same collapse without a separate shuffle of the raw bodies.
     """
-    finished = kl.finished_klines(responses, timeframe).where(usable_bar())
+    finished = kl.finished_klines(responses, timeframe).where(kl.usable_bar())
     merged = kl.collapse_copies(finished, ["symbol", "timeframe", "open_time"])
     ids = pairs.select(F.col("id").alias("market_pair_id"), "symbol")
     return merged.join(ids, "symbol").select(*OUTPUT_BAR_COLUMNS)
 
 
-def usable_bar() -> Column:
-    """Whether a decoded bar has an open time and every price and volume; others cannot be stored."""
-    usable = F.col("open_time").isNotNull()
-    for c in VALUE_COLUMNS:
-        usable = usable & F.col(c).isNotNull()
-    return usable
-
-
 def not_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """Bars whose (pair, timeframe, open time) is not in the stored table.
 
@@ -321,7 +317,7 @@ BAR_REJECTS_SCHEMA = "response_id bigint, symbol string, timeframe string, posit
 def write_bar_rejects(store: MarketStore, responses: DataFrame) -> None:
     """Append finished klines that cannot be stored to the ``bar_rejects`` log, each once."""
     key = ["response_id", "position"]
-    rejects = (kl.finished_klines(responses).where(~usable_bar())
+    rejects = (kl.finished_klines(responses).where(~kl.usable_bar())
                .select("response_id", "symbol", "timeframe", "position").dropDuplicates(key))
     try:
         rejects = rejects.join(store.read_log("bar_rejects", BAR_REJECTS_SCHEMA).select(*key), key, "left_anti")

@@ -104,16 +104,17 @@ def dedupe_stored_bars(bars: DataFrame) -> DataFrame:
 
 
 def rewrite_deduped(store: MarketStore) -> DataFrame:
-    """Rewrite the stored bar table with one copy per bar key; rerunning changes nothing.
+    """Leave one copy per bar key in the stored bar table; rerunning changes nothing.
 
-    The deduplicated rows are staged first (a table cannot be overwritten
-    while it is being read), then replace the table's contents.
+    Only months that hold repeated keys are written anew, and each takes its old
+    folder's place once it is complete, so a failed write loses no bar.
     """
-    staged = store.stage(dedupe_stored_bars(store.read("ohlcv")), "dedupe")
-    (staged.repartitionByRange(schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time")
-     .sortWithinPartitions(schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time")
-     .write.mode("overwrite").partitionBy(schemas.OPEN_MONTH).parquet(store.path("ohlcv")))
-    store.reset_summary()
+    bars = store.read("ohlcv")
+    repeated = bars.groupBy(*schemas.BAR_KEY, schemas.OPEN_MONTH).count().where("count > 1")
+    months = [r[0] for r in repeated.select(schemas.OPEN_MONTH).distinct().collect()]
+    if months:
+        store.replace_months(dedupe_stored_bars(bars.where(F.col(schemas.OPEN_MONTH).isin(months))), "dedupe")
+        store.reset_summary()
     return store.read("ohlcv").select(*schemas.OHLCV.fieldNames())
 
 

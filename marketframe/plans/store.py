@@ -48,6 +48,7 @@ class MarketStore:
         self.spark = ensure_utc(spark)
         self.location = location.rstrip("/")
         self._checked: set[str] = set()
+        self._restore()
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -166,6 +167,45 @@ class MarketStore:
         else:
             df.select(*declared.fieldNames()).write.mode("append").parquet(self.path(name))
 
+    def _rename(self, source: str, target: str) -> None:
+        """Move a folder within the store, creating the target's parent."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(source).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs.mkdirs(path(target).getParent())
+        if not fs.rename(path(source), path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def replace(self, staged: str, name: str) -> None:
+        """Put the written folder ``staged`` in the place of ``name``, a table or one month of bars.
+
+        The old folder moves to ``_replaced`` and stays there. If the second
+        move never happens, the next store opened here moves the old one back.
+        """
+        self._rename(self.path(name), f"{self.location}/_replaced/{uuid.uuid4().hex}/{name}")
+        self._rename(staged, self.path(name))
+
+    def _restore(self) -> None:
+        """Move back folders that a broken-off replacement left without a successor."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.location).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        for pattern in ("market_pairs", f"ohlcv/{schemas.OPEN_MONTH}=*"):
+            for old in fs.globStatus(path(f"{self.location}/_replaced/*/{pattern}")) or []:
+                found = old.getPath().toString()
+                name = found.split("/_replaced/")[1].split("/", 1)[1]
+                if not fs.exists(path(self.path(name))):
+                    self._rename(found, self.path(name))
+
+    def replace_months(self, bars: DataFrame, job: str) -> None:
+        """Replace the months that ``bars`` open in by exactly these rows, one month at a time."""
+        staged = f"{self.location}/_loads/{job}/{uuid.uuid4().hex}"
+        order = [schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time"]
+        (bars.select(*self.stored_schema("ohlcv").fieldNames()).repartitionByRange(*order).sortWithinPartitions(*order)
+         .write.partitionBy(schemas.OPEN_MONTH).parquet(staged))
+        months = self.spark.read.schema(self.stored_schema("ohlcv")).parquet(staged).select(schemas.OPEN_MONTH).distinct()
+        for month in sorted(str(r[0]) for r in months.collect()):
+            folder = f"{schemas.OPEN_MONTH}={month}"
+            self.replace(f"{staged}/{folder}", f"ohlcv/{folder}")
+
     def append_log(self, df: DataFrame, name: str) -> None:
         """Append rows to a side table (rejects, quarantine, violations) under ``_logs``."""
         df.write.mode("append").parquet(f"{self.location}/_logs/{name}")

@@ -120,6 +120,8 @@ STORED_TABLES = {
 PAYLOADS = {
     "exchange_listings": EXCHANGE_LISTINGS,
     "kline_responses": KLINE_RESPONSES,
+    "new_listings": EXCHANGE_LISTINGS,
+    "new_kline_responses": KLINE_RESPONSES,
 }
 
 ALL_TABLES = {**STORED_TABLES, **PAYLOADS}

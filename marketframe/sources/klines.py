@@ -14,6 +14,8 @@ with the next page of a backward paging run; it is never a finished bar.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +24,13 @@ from marketframe.functions.columns import epoch_ms_to_second, epoch_ms_to_time,
 from marketframe.operators.windows import drop_page_tail
 
 ENVELOPE = ["response_id", "symbol", "timeframe", "page_no", "status", "fetched_at"]
+VALUE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
 DATA_TYPE = "OHLCV"
 OK_STATUS = 200
 # Kline positions read by the decoders.
 OPEN_TIME, OPEN, HIGH, LOW, CLOSE, CLOSE_TIME, QUOTE_VOLUME = 0, 1, 2, 3, 4, 6, 7
 
 
-def concat_pages(*pages: DataFrame) -> DataFrame:
-    """Concatenate batches of landed responses, keeping duplicates (collapsed later by key).
-
-    Reading many landing folders in one scan is the same union and plans as
-    a single file source.
-    """
-    out = pages[0]
-    for p in pages[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def parsed_body() -> Column:
     """The body as ``array<array<string>>``; null when it is empty or the whole of it is not a JSON array.
 
@@ -165,6 +156,29 @@ def finished_klines(responses: DataFrame, timeframe: str | None = None,
     return decode_bar_fields(klines)
 
 
+def usable_bar() -> Column:
+    """Whether a decoded bar has both times and every price and volume; others cannot be stored."""
+    usable = F.lit(True)
+    for c in ("open_time", "close_time", *VALUE_COLUMNS):
+        usable = usable & F.col(c).isNotNull()
+    return usable
+
+
+def concat_pages(batches: dict[str, DataFrame]) -> DataFrame:
+    """Finished klines of separately landed batches in one feed, each marked with its batch's name.
+
+    Bars that several responses or batches hold stay as often as they occur; only
+    a response delivered again within its batch counts once. Copies go after
+    decoding, so no raw body is shuffled.
+    """
+    feeds = [(finished_klines(responses).where(usable_bar())
+              .dropDuplicates(["response_id", "position", "symbol", "timeframe"])
+              .select(F.lit(name).alias("batch"), "response_id", "position", "symbol", "timeframe",
+                      "open_time", "close_time", *VALUE_COLUMNS))
+             for name, responses in batches.items()]
+    return reduce(DataFrame.unionByName, feeds)
+
+
 def collapse_copies(bars: DataFrame, key) -> DataFrame:
     """One row per ``key``: among differing copies the latest ``fetched_at``, then higher response id.
 

@@ -96,7 +96,7 @@ def read_tables(spark: SparkSession, folder: str, suffix: str = ".parquet",
 
 
 def read_payload(spark: SparkSession, folder: str, name: str, suffix: str = ".parquet") -> DataFrame:
-    """Read a landed payload table (``exchange_listings`` or ``kline_responses``)."""
+    """Read a landed payload table: listings or kline responses."""
     return scan_table(spark, f"{folder}/{name}{suffix}", name)
 
 

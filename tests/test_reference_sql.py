@@ -11,7 +11,7 @@ from marketframe.plans import sql as reference_sql
 NAMES = reference_sql.available()
 # Reports whose default parameters find no rows in these tables; they are
 # still compared, but must not be the only evidence a report works.
-MAY_BE_EMPTY = {"bars_in_range", "lagging_pairs", "missing_currencies", "resample_1m_to_1h",
+MAY_BE_EMPTY = {"bars_in_range", "lagging_pairs", "missing_currencies", "plan_gap_fetch", "resample_1m_to_1h",
                 "resample_4h_to_1d"}
 
 
@@ -35,7 +35,7 @@ def test_report_matches_reference_sql(spark, folder, con, name):
 
 
 @pytest.mark.parametrize("name", ["resample_1m_to_1h", "resample_4h_to_1d", "momentum_ranking", "lagging_pairs",
-                                  "daily_endpoint_rollup", "weekly_momentum_history"])
+                                  "daily_endpoint_rollup", "weekly_momentum_history", "plan_gap_fetch"])
 def test_intraday_and_rankings_at_larger_scale(spark, data_dir, name):
     folder = f"{data_dir}/sf0.1"
     df = getattr(jobs, name)(spark, folder)
