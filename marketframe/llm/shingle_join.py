@@ -97,29 +97,34 @@ def signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
     return narrow(docs, "doc_id", "text").mapInArrow(sign, "doc_id long, n long, g1 long, g2 long, prefix array<long>, " + ", ".join(f"{x} long" for x in SKETCH))
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, bits, items``: every document's whole set of shingle hashes, and a parity sketch of it in 16,384 bits."""
+def shingle_sets(docs: DataFrame, words: int, sketched: bool) -> DataFrame:
+    """``doc_id, n, items``: the size of every document's set and all its hashes, or a parity sketch of them in 16,384 bits."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in ta.slices(batch, "text", 1 << 20):
                 doc, h = ta.shingles(ta.words(*ta.buffers(part.column("text")), lower=True), words)
-                n = part.num_rows
-                bits = np.bincount(doc * 16384 + (ta.mix(h) >> np.uint64(50)).astype(np.int64), minlength=n * 16384) & 1
-                packed = np.packbits(bits.astype(np.uint8)).view(np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _lists(np.full(n, 256), packed), _lists(np.bincount(doc, minlength=n), h)], ["doc_id", "bits", "items"])
+                rows = part.num_rows
+                sizes = np.bincount(doc, minlength=rows)
+                if sketched:
+                    bits = np.bincount(doc * 16384 + (ta.mix(h) >> np.uint64(50)).astype(np.int64), minlength=rows * 16384) & 1
+                    items = _lists(np.full(rows, 256), np.packbits(bits.astype(np.uint8)).view(np.uint64))
+                else:
+                    items = _lists(sizes, h)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(sizes.astype(np.int64)), items], ["doc_id", "n", "items"])
 
-    return narrow(docs, "doc_id", "text").mapInArrow(sets, "doc_id long, bits array<long>, items array<long>")
+    return narrow(docs, "doc_id", "text").mapInArrow(sets, "doc_id long, n long, items array<long>")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets reach the threshold exactly.
 
-    Sketches rule out most other pairs before whole sets are brought together.
+    Sketches rule out most other pairs first, so that whole sets, which can be
+    long, are built and moved only for documents of the pairs that are left.
     """
-    needed = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
-    sets = staged(shingle_sets(docs.join(needed, "doc_id", "left_semi"), words), "sets")
-    for column, differ in (("bits", "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"), ("items", "n + m - 2 * size(array_intersect(x, y))")):
-        side = sets.select("doc_id", F.size("items").alias("n"), column)
+    sketches_differ = "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
+    for sketched, differ in ((True, sketches_differ), (False, "n + m - 2 * size(array_intersect(x, y))")):
+        needed = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
+        side = staged(shingle_sets(docs.join(needed, "doc_id", "left_semi"), words, sketched), "sets")
         both = pairs.join(side.toDF("a", "n", "x"), "a").join(side.toDF("b", "m", "y"), "b")
         pairs = both.where(f"(100 + {percent}) * ({differ}) <= (100 - {percent}) * (n + m)").select("a", "b").distinct()
         pairs = staged(pairs, "pairs")
@@ -149,11 +154,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     classes = signed.where("n > 0").groupBy("n", "g1", "g2").agg(F.min("doc_id").alias("class_id"))
     leaders = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    step = math.log(100 / percent) if percent < 100 else 1.0
-    listed = staged(leaders.select("doc_id", F.floor(F.log("n") / step).cast("int").alias("block"), F.posexplode("prefix").alias("pos", "token")), "listed")
+    listed = staged(leaders.select("doc_id", F.posexplode("prefix").alias("pos", "token")), "listed")
     shared = listed.join(listed.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token", "left_semi")
     facts = staged(leaders.select("doc_id", "n", *SKETCH).distinct(), "facts")
-    lists = staged(shared.join(facts.select("doc_id", "n"), "doc_id"), "lists")
+    step = math.log(100 / percent) + 1e-9 if percent < 100 else 1.0
+    lists = staged(shared.join(facts.select("doc_id", F.floor(F.log("n") / step).alias("block")), "doc_id"), "lists")
 
     test = _may_link(percent)
     heads = lists.groupBy("token", "block").agg(F.min("doc_id").alias("b"))
@@ -166,9 +171,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     rooted = lists.join(first.selectExpr("a doc_id", "b root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     main = (rooted.groupBy("token", "root").agg(F.count("*").alias("sets")).groupBy("token")
             .agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("token", "main"))
-    open_lists = staged(rooted.drop("n").join(main, "token").join(facts, "doc_id"), "open-lists")
-    probes = open_lists.where("root <> main").withColumn("block", F.explode(F.expr("array(block - 1, block, block + 1)")))
-    left_open = (probes.alias("l").join(open_lists.alias("r"), ["token", "block"])
+    open_lists = staged(rooted.join(main, "token").join(facts, "doc_id"), "open-lists")
+    # Sizes that can match are at most one block apart: they share a pair of blocks, or lie in the neighbouring pair on the nearer side.
+    probes = open_lists.where("root <> main").withColumn("twin", F.explode(F.expr("array(block div 2, block div 2 + 2 * (block % 2) - 1)")))
+    left_open = (probes.alias("l").join(open_lists.withColumn("twin", F.expr("block div 2")).alias("r"), ["token", "twin"])
                  .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + test)
                  .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
     rest = _linked(staged(left_open, "open"), docs, words, percent)
