@@ -3,7 +3,7 @@
 Patterns find personal values. Names and other capitalised terms near a value can
 reveal it as well: over the whole corpus, the share of a term's documents in which
 it stands next to one certain value tells how few bits of doubt the term leaves
-about that value. Terms that leave little doubt are generalised, and those that
+about that value. Most values occur once or twice, so every document counts. Terms that leave little doubt are generalised, and those that
 leave almost none are removed, wherever they occur. Everything is DataFrame
 functions.
 """
@@ -28,6 +28,8 @@ KINDS: dict[str, tuple[str, str]] = {
 _SIGN = {"email": "contains(text, '@')", "ip": r"text rlike '[0-9]\\.[0-9]'", "card": "text rlike '[0-9][0-9 -]{14}'", "phone": "contains(text, '+')"}
 TERM = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{N}]{2,}+"
 NEAR = 80
+#: Documents without the value that each term is taken to have besides those seen, so that one document proves less than many.
+UNSEEN = 0.25
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -60,16 +62,15 @@ def revealing_terms(docs: DataFrame, matches: DataFrame, least_docs: int, genera
     """``term, action``: terms whose documents mostly hold one certain value close by.
 
     A term leaves ``-log2(share)`` bits of doubt about a value, where share is the
-    part of the term's documents that have it within reach of the value. Values
-    and pairs in fewer than ``least_docs`` documents are no evidence.
+    part of the term's documents, with :data:`UNSEEN` more, that have it within
+    reach of the value. Pairs in fewer than ``least_docs`` documents are no evidence.
     """
     held = matches.where("value is not null")
-    known = held.groupBy("value").agg(F.countDistinct("row").alias("n")).where(f"n >= {least_docs}").select("value")
-    near = (held.select("row", "value", F.explode(F.regexp_extract_all("around", F.lit(TERM), F.lit(0))).alias("term")).join(known, "value", "left_semi")
+    near = (held.select("row", "value", F.explode(F.regexp_extract_all("around", F.lit(TERM), F.lit(0))).alias("term"))
             .groupBy("value", "term").agg(F.countDistinct("row").alias("both")).where(f"both >= {least_docs}")
             .groupBy("term").agg(F.max("both").alias("both")))
     everywhere = _terms(docs).groupBy("term").agg(F.count("*").alias("n"))
-    bits = F.log2(F.col("n") / F.col("both"))
+    bits = F.log2((F.col("n") + UNSEEN) / F.col("both"))
     return (near.join(everywhere, "term").where(bits <= generalise)
             .select("term", F.when(bits <= remove, "removed").otherwise("term").alias("action")))
 
@@ -79,7 +80,7 @@ def _terms(docs: DataFrame) -> DataFrame:
     return narrow(docs, "doc_id", "text").select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
 
 
-def find_personal_data(docs: DataFrame, least_docs: int = 5, generalise: float = 1.0, remove: float = 0.25) -> DataFrame:
+def find_personal_data(docs: DataFrame, least_docs: int = 1, generalise: float = 1.0, remove: float = 0.25) -> DataFrame:
     """``doc_id, digest, base, added``, one row per document: its spans of personal values and of revealing terms.
 
     Spans have kind, start and exclusive end in code points. ``base`` is ordered by
@@ -103,7 +104,7 @@ def find_personal_data(docs: DataFrame, least_docs: int = 5, generalise: float =
     return base.join(added, ["doc_id", "digest"], "left").withColumn("more", F.coalesce("more", F.expr("cast(array() as array<struct<start:bigint,end:bigint,kind:string>>)"))).select("doc_id", "digest", "base", F.expr(apart).alias("added"))
 
 
-def sanitise(docs: DataFrame, least_docs: int = 5, generalise: float = 1.0, remove: float = 0.25) -> DataFrame:
+def sanitise(docs: DataFrame, least_docs: int = 1, generalise: float = 1.0, remove: float = 0.25) -> DataFrame:
     """The documents with every span replaced by its kind in brackets, or by nothing where it is ``removed``.
 
     Texts without spans, null ones included, stay as they are. ``n_chars``, where

@@ -52,3 +52,10 @@ def test_revealing_terms_are_replaced(spark):
     assert clean[50].text == " wrote this. The end" and clean[51].text is None and clean[10].text == rows[6][1]
     assert disclosure.sanitise(docs).count() == len(rows)
     assert disclosure.sanitise(docs.limit(0)).count() == 0
+
+
+def test_terms_near_rare_values_are_replaced(spark):
+    """Names and addresses are made up for the test."""
+    rows = [(1, "Write to Quillon: q@example.org"), (2, "Call Marbeck, +1 555 010 9999"), (3, "Call Marbeck again: +1 555 010 9999"), (4, "Write or Call"), (5, "Write. Call"), (6, "Write and Call")]
+    clean = dict(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert clean == dict(rows) | {1: "Write to [term]: [email]", 2: "Call , [phone]", 3: "Call  again: [phone]"}
