@@ -8,6 +8,7 @@ that diagonal.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,18 +20,52 @@ from pyspark.sql import functions as F
 from marketframe.llm import textarrays as ta
 from marketframe.llm.staging import narrow
 
-#: Wording of common licence notices, by SPDX identifier.
+#: Wording of common licence notices and main clauses by SPDX identifier, and of rights reservations.
 NOTICES = {
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
+    "AGPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
+    "Artistic-2.0": "Licensed under the Artistic License 2.0",
+    "BSD-3-Clause-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "BSD-conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD-style": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-NC-4.0-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-NC-ND-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "CC0-1.0-name": "This work is dedicated to the public domain under CC0 1.0 Universal",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "EUPL-1.2": "Licensed under the European Union Public Licence, version 1.2",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
+    "GPL-2.0-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License",
+    "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0-only": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3 of the License",
     "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "LGPL-2.0-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "LGPL-2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "LGPL-3.0-or-later": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "MIT": "Released under the MIT License",
     "MIT-permission": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
+    "MPL-1.1": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License',
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0",
+    "OFL-1.1": "This Font Software is licensed under the SIL Open Font License, Version 1.1",
+    "rights-reserved": "All rights reserved",
+    "rights-reserved-reproduction": "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means without the prior written permission of the publisher",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    "WTFPL": "Do What The Fuck You Want To Public License",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
 }
 SHINGLE, WINDOW, BAND = 3, 4, 6
 #: Everything in ASCII but letters and digits separates words.
@@ -54,7 +89,7 @@ def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
 
 @dataclass
 class TemplateIndex:
-    """Template words, and the winnowed fingerprints in order with the template and place of each."""
+    """Template words, and their fingerprints in order with the template and place of each."""
 
     names: list[str]
     words: list[np.ndarray]
@@ -104,8 +139,8 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int = BAND)
     return n, -first if n else -1, last
 
 
-def _scan(index: TemplateIndex, data: np.ndarray, offsets: np.ndarray, least: float) -> list[tuple[int, int, int, int, int]]:
-    """Text, template, matched words, first and last word (in the batch) of each match."""
+def _scan(index: TemplateIndex, data: np.ndarray, offsets: np.ndarray, least: float) -> list[tuple[int, int, int, int, int, bool]]:
+    """Text, template, matched words, first and last byte (in the batch) of each match, and whether it is the best there."""
     w = _words(data, offsets)
     h, first = ta.windows(w, SHINGLE)
     low, high = np.searchsorted(index.prints, h), np.searchsorted(index.prints, h, "right")
@@ -126,15 +161,30 @@ def _scan(index: TemplateIndex, data: np.ndarray, offsets: np.ndarray, least: fl
         if n >= least * len(words):
             found.append((doc, t, n, start + base + head, start + base + tail))
             reached[doc, t] = base + tail
-    return [(doc, t, n, int(w.start[a]), int(w.end[b])) for doc, t, n, a, b in found]
+    best = _best([(a, b, n / len(index.words[t]), n) for _, t, n, a, b in found])
+    return [(doc, t, n, int(w.start[a]), int(w.end[b]), mark) for (doc, t, n, a, b), mark in zip(found, best, strict=True)]
+
+
+def _best(spans: list[tuple[int, int, float, int]]) -> list[bool]:
+    """Which spans (first and last word, coverage, matched words) overlap no marked one of higher coverage, or of as high and more words."""
+    marks, first, last = [False] * len(spans), [], []
+    for i in sorted(range(len(spans)), key=lambda i: (-spans[i][2], -spans[i][3], i)):
+        a, b = spans[i][:2]
+        at = bisect_right(first, b)
+        if not at or last[at - 1] < a:
+            first.insert(at, a)
+            last.insert(at, b)
+            marks[i] = True
+    return marks
 
 
 def license_spans(docs: DataFrame, templates: dict[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
-    """``doc_id, license, coverage, start, end``: each place where a text holds ``least`` of a template's words in order.
+    """``doc_id, license, coverage, start, end, best``: each place where a text holds ``least`` of a template's words in order.
 
     Words are letters and digits in lower case. ``start`` and ``end`` (exclusive)
     are code points of the whole text. Matches of one template do not overlap; those
-    of different templates can. Templates under three words are not looked for. Null
+    of different templates can, and ``best`` marks the one of highest coverage, then
+    most words, among those. Templates under three words are not looked for. Null
     and empty texts match nothing; repeated rows are reported each.
     """
     index = TemplateIndex.of(templates)
@@ -145,11 +195,11 @@ def license_spans(docs: DataFrame, templates: dict[str, str] = NOTICES, least: f
                 data, offsets = ta.buffers(part.column("text"))
                 found = _scan(index, data, offsets, least)
                 if found:
-                    doc, t, n, start, end = map(np.array, zip(*found, strict=True))
+                    doc, t, n, start, end, best = map(np.array, zip(*found, strict=True))
                     points = np.concatenate(([0], np.cumsum(_STARTS[data])))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").take(pa.array(doc)), pa.array([index.names[i] for i in t]), pa.array(n / np.array([len(index.words[i]) for i in t])), pa.array(points[start] - points[offsets[doc]]), pa.array(points[end] - points[offsets[doc]])],
-                        ["doc_id", "license", "coverage", "start", "end"])
+                        [part.column("doc_id").take(pa.array(doc)), pa.array([index.names[i] for i in t]), pa.array(n / np.array([len(index.words[i]) for i in t])), pa.array(points[start] - points[offsets[doc]]), pa.array(points[end] - points[offsets[doc]]), pa.array(best)],
+                        ["doc_id", "license", "coverage", "start", "end", "best"])
 
     docs = narrow(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
-    return docs.mapInArrow(scan, "doc_id long, license string, coverage double, start long, end long")
+    return docs.mapInArrow(scan, "doc_id long, license string, coverage double, start long, end long, best boolean")

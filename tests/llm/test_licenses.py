@@ -26,3 +26,13 @@ def test_planted_notices(spark):
     assert expected.items() <= found.items()
     assert {i for i, _ in found} == {i for i, _ in expected}
     assert license_spans(docs.limit(0)).count() == 0
+
+
+def test_closest_notice_is_marked(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0-or-later": gnu.format("program", "", "2"), "GPL-3.0-or-later": gnu.format("program", "", "3"), "LGPL-2.1-or-later": gnu.format("library", "Lesser ", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero ", "3"), "rights-reserved": "(c) Someone. All rights reserved.", "MPL-2.0": NOTICES["MPL-2.0"], "ISC": NOTICES["ISC"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert [r.license for r in license_spans(docs).where("best").orderBy("doc_id").collect()] == list(texts)
