@@ -1,7 +1,7 @@
 """Where documents quote licence texts, how much of them, and from which place to which.
 
-Fingerprints of word shingles, thinned by winnowing, list the templates in an
-inverted index. A document's shingles look up templates and the diagonal on which
+Fingerprints of word shingles list the templates in an inverted index: all word
+pairs of short templates, and longer shingles thinned by winnowing of the others. A document's shingles look up templates and the diagonal on which
 they would match; each candidate is then aligned word by word inside a band around
 that diagonal.
 """
@@ -68,6 +68,8 @@ NOTICES = {
     "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
 }
 SHINGLE, WINDOW, BAND = 3, 4, 6
+#: Templates under so many words are listed by every pair of words, since one changed word can break all their longer runs.
+SHORT = 15
 #: Everything in ASCII but letters and digits separates words.
 _GAP = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _STARTS = np.array([b & 0xC0 != 0x80 for b in range(256)])
@@ -102,9 +104,10 @@ class TemplateIndex:
         names, words, prints, template, place = [], [], [], [], []
         for name, text in templates.items():
             w = _words(*ta.buffers(pa.array([text])))
-            h, _ = ta.windows(w, SHINGLE)
-            if len(h):
-                at = winnow(h)
+            short = len(w.hash) < SHORT
+            h, _ = ta.windows(w, 2 if short else SHINGLE)
+            if len(w.hash) >= SHINGLE:
+                at = np.arange(len(h)) if short else winnow(h)
                 template += [len(names)] * len(at)
                 place += at.tolist()
                 prints.append(h[at])
@@ -142,19 +145,20 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int = BAND)
 def _scan(index: TemplateIndex, data: np.ndarray, offsets: np.ndarray, least: float) -> list[tuple[int, int, int, int, int, bool]]:
     """Text, template, matched words, first and last byte (in the batch) of each match, and whether it is the best there."""
     w = _words(data, offsets)
-    h, first = ta.windows(w, SHINGLE)
+    h, first = map(np.concatenate, zip(ta.windows(w, 2), ta.windows(w, SHINGLE), strict=True))
     low, high = np.searchsorted(index.prints, h), np.searchsorted(index.prints, h, "right")
     hit = np.flatnonzero(high > low)
     entry = np.concatenate([*[np.arange(a, b) for a, b in zip(low[hit], high[hit], strict=True)], np.zeros(0, np.int64)]).astype(np.int64)
     at = np.repeat(first[hit], (high - low)[hit])
-    begins, found, reached = w.first, [], {}
+    begins, found, reached, tried = w.first, [], {}, None
     order = np.lexsort((at - index.place[entry], index.template[entry], w.doc[at]))
     for e, a in zip(entry[order].tolist(), at[order].tolist(), strict=True):
         doc, t = int(w.doc[a]), int(index.template[e])
         start = int(begins[doc])
         shift = a - start - int(index.place[e])
-        if reached.get((doc, t), -1 << 60) >= shift:
+        if reached.get((doc, t), -1) >= a - start or tried == (doc, t, shift):
             continue
+        tried = doc, t, shift
         words = index.words[t]
         base = max(0, shift - BAND, reached.get((doc, t), -1) + 1)
         n, head, tail = align(words, w.hash[start + base:start + min(int(w.per_doc[doc]), shift + len(words) + BAND)], shift - base)
@@ -184,7 +188,8 @@ def license_spans(docs: DataFrame, templates: dict[str, str] = NOTICES, least: f
     Words are letters and digits in lower case. ``start`` and ``end`` (exclusive)
     are code points of the whole text. Matches of one template do not overlap; those
     of different templates can, and ``best`` marks the one of highest coverage, then
-    most words, among those. Templates under three words are not looked for. Null
+    most words, among those. A match shares two words in a row with a template under
+    :data:`SHORT` words, and a fingerprint with a longer one. Templates under three words are not looked for. Null
     and empty texts match nothing; repeated rows are reported each.
     """
     index = TemplateIndex.of(templates)

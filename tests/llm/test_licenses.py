@@ -36,3 +36,9 @@ def test_closest_notice_is_marked(spark):
     }
     docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     assert [r.license for r in license_spans(docs).where("best").orderBy("doc_id").collect()] == list(texts)
+
+
+def test_short_notice_with_a_word_missing(spark):
+    docs = spark.createDataFrame([(1, "Released under MIT License"), (2, "Released under the MIT License under the MIT License")], "doc_id long, text string")
+    found = license_spans(docs).where("license = 'MIT'").orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.coverage, r.start, r.end) for r in found] == [(1, 0.8, 0, 26), (2, 1.0, 0, 30), (2, 0.8, 31, 52)]
