@@ -2,9 +2,8 @@
 
 NN-descent builds the graph: a neighbour of a neighbour is likely a neighbour, so
 every round compares the members of each node's neighbourhood with each other and
-keeps the best links. Queries walk the graph greedily from their own node.
-Vectors get one more component that makes all lengths equal, so that the nearest
-by angle are the largest by inner product.
+keeps the best links. Links go by angle, so that no vector's length blurs those of
+others. Queries walk the graph greedily by inner product from their own node.
 """
 
 from __future__ import annotations
@@ -48,20 +47,17 @@ def prepare(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     usable = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("e"))
               .where("size(e) > 0 and forall(e, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(e, x -> x <> 0)"))
-    facts = usable.agg(F.mode(F.size("e")).alias("size"), F.max(F.expr("sqrt(aggregate(e, 0D, (s, x) -> s + x * x))")).alias("longest")).first()
-    usable = usable.where(F.size("e") == (facts["size"] or 0))
+    usable = usable.where(F.size("e") == (usable.agg(F.mode(F.size("e"))).first()[0] or 0))
     keys = usable.select("vec_id", "e", F.xxhash64("e").alias("h1"), F.xxhash64(F.lit(1), "e").alias("h2"))
     named = keys.groupBy("h1", "h2").agg(F.min("vec_id").alias("node"))
     members = staged(keys.select("vec_id", "h1", "h2").join(named, ["h1", "h2"]).select("vec_id", "node"), "members")
-    longest = facts["longest"] or 1.0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = batch.column("e").flatten().to_numpy().reshape(batch.num_rows, -1)
-                unit = x / longest
-                full = np.hstack((unit, np.sqrt(np.maximum(1 - (unit ** 2).sum(axis=1, keepdims=True), 0))))
-                code = np.round(full * 127).astype(np.int8)
+                unit = x / np.abs(x).max(axis=1, keepdims=True)
+                code = np.round(unit / np.linalg.norm(unit, axis=1, keepdims=True) * 127).astype(np.int8)
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([r.tobytes() for r in x]), pa.array([r.tobytes() for r in code])], ["node", "vec", "code"])
 
     nodes = usable.join(members.select("node").distinct().withColumnRenamed("node", "vec_id"), "vec_id", "left_semi").dropDuplicates(["vec_id"]).selectExpr("vec_id node", "e")

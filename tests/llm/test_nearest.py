@@ -47,3 +47,14 @@ def test_copies_lengths_and_unusable_vectors(spark):
     assert sum(len(set(own) & set(exact(ids, np.array(x), q)[0])) for q, own in found.items()) >= 190
     assert nearest(df.where("vec_id < 5"), F.col("vec_id") == 0).count() == 4
     assert nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_beside_one_long_vector(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((1500, 8))
+    x[7] *= 1000
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(df, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sum(len(own & set(exact(np.arange(1500), x, q)[0])) for q, own in found.items()) >= 0.95 * 20 * 30
