@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import byte_pair_codec, disclosure, language, licenses, line_dedup, nearest, packing, quality, shingle_join, word_pieces
+from marketframe.llm import byte_pair_codec, disclosure, divergence, language, licenses, line_dedup, nearest, packing, quality, ranked_search, shingle_join, token_shards, word_pieces
+from marketframe.llm.staging import staged
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules, and the verdict that weighs the rules' votes."""
     return quality.quality(_table(spark, folder, "documents")).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "posterior")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.divergence(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in searchable token files written from all documents."""
+    written = staged(token_shards.shards(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")), "token-shards")
+    return token_shards.documents(written)
