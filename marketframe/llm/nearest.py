@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product over a neighbour graph.
 
-NN-descent builds the graph: a neighbour of a neighbour is likely a neighbour, so
-every round compares the members of each node's neighbourhood with each other and
-keeps the best links. Links go by angle, so that no vector's length blurs those of
-others. Queries walk the graph greedily by inner product from their own node.
+Every vector is linked to those with which its inner product is largest. NN-descent
+finds these links: a neighbour of a neighbour is likely a neighbour, so every round
+joins the links that meet in a vector and keeps the best for each. Queries walk the
+graph greedily from their own links. Links carry both vectors' codes (a direction in
+bytes and a length), so that a round needs no look-ups; answers are scored exactly.
 """
 
 from __future__ import annotations
@@ -14,40 +15,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
 from marketframe.llm.staging import staged
 
-BLOCK = 512
-LINKS = "u long, v long, sim float"
+BLOCK, LONGEST = 512, 512
+#: A link from ``u`` to ``v``: the inner product over the length of ``u``, and both codes.
+LINKS = "u long, v long, score float, cu binary, cv binary"
 
 
-def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+def _rows(column: pa.Array, kind: type) -> np.ndarray:
     """A column of equally long binary values as the rows of a matrix."""
     joined = b"".join(column.to_pylist())
-    return np.frombuffer(joined, kind).reshape(len(column), -1) if len(column) else np.zeros((0, 0), kind)
+    return np.frombuffer(joined, kind).reshape(len(column), -1) if len(column) else np.zeros((0, 4), kind)
 
 
-def _best(df: DataFrame, node: str, order: list[Column], most: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(node).orderBy(*order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_rank")
+def _decoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Directions and lengths of codes given as rows of bytes."""
+    return codes[:, :-4].view(np.int8).astype(np.float32) / 127, np.ascontiguousarray(codes[:, -4:]).view(np.float32)[:, 0]
 
 
-def _links(u: np.ndarray, v: np.ndarray, sim: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64()), pa.array(sim.astype(np.float32))], ["u", "v", "sim"])
+def _best(df: DataFrame, group: str, order: list[Column], most: int, place: str = "_place") -> DataFrame:
+    ranked = df.withColumn(place, F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col(place) <= most)
+    return ranked.drop("_place")
+
+
+def _links(u: np.ndarray, v: np.ndarray, score: np.ndarray, cu: pa.Array, cv: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64()), pa.array(score.astype(np.float32)), cu, cv], ["u", "v", "score", "cu", "cv"])
 
 
 def prepare(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct vectors as ``node, vec, code``, and ``vec_id, node`` for all usable rows.
 
     Null, empty and zero vectors and those with a null or non-finite component are
-    left out, as are those not of the most common length. Equal vectors share the
-    node named by the smallest id.
+    left out. Vectors shorter than the longest are filled up with zeros. Equal vectors
+    share the node named by the smallest id.
     """
     usable = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("e"))
               .where("size(e) > 0 and forall(e, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(e, x -> x <> 0)"))
-    usable = usable.where(F.size("e") == (usable.agg(F.mode(F.size("e"))).first()[0] or 0))
+    longest = usable.agg(F.max(F.size("e"))).first()[0] or 0
+    usable = usable.withColumn("e", F.concat("e", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("e"))))
     keys = usable.select("vec_id", "e", F.xxhash64("e").alias("h1"), F.xxhash64(F.lit(1), "e").alias("h2"))
     named = keys.groupBy("h1", "h2").agg(F.min("vec_id").alias("node"))
     members = staged(keys.select("vec_id", "h1", "h2").join(named, ["h1", "h2"]).select("vec_id", "node"), "members")
@@ -56,95 +64,133 @@ def prepare(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
         for batch in batches:
             if batch.num_rows:
                 x = batch.column("e").flatten().to_numpy().reshape(batch.num_rows, -1)
-                unit = x / np.abs(x).max(axis=1, keepdims=True)
-                code = np.round(unit / np.linalg.norm(unit, axis=1, keepdims=True) * 127).astype(np.int8)
+                most = np.abs(x).max(axis=1, keepdims=True)
+                norm = np.linalg.norm(x / most, axis=1, keepdims=True)
+                direction = np.round(x / most / norm * 127).astype(np.int8).view(np.uint8)
+                length = np.clip(most * norm, 1e-30, 1e30).astype(np.float32).view(np.uint8)
+                code = np.concatenate((direction, length), axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([r.tobytes() for r in x]), pa.array([r.tobytes() for r in code])], ["node", "vec", "code"])
 
     nodes = usable.join(members.select("node").distinct().withColumnRenamed("node", "vec_id"), "vec_id", "left_semi").dropDuplicates(["vec_id"]).selectExpr("vec_id node", "e")
     return staged(nodes.mapInArrow(encode, "node long, vec binary, code binary"), "nodes"), members
 
 
-def _first_links(nodes: DataFrame, degree: int, seed: int) -> DataFrame:
-    """The nearest among nodes that fall on the same sides of random planes, in blocks of bounded size."""
+def _nearest_of(ids: np.ndarray, codes: pa.Array, others: np.ndarray, other_codes: pa.Array, degree: int) -> pa.RecordBatch:
+    """Links from each vector to its best among the others."""
+    x, y = _decoded(_rows(codes, np.uint8))[0], _decoded(_rows(other_codes, np.uint8))
+    scores = x @ y[0].T * y[1]
+    scores[ids[:, None] == others[None, :]] = -np.inf
+    k = min(degree, len(others))
+    top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    best = np.take_along_axis(scores, top, axis=1).ravel()
+    found = np.flatnonzero(best > -np.inf)
+    u, v = np.repeat(np.arange(len(ids)), k)[found], top.ravel()[found]
+    return _links(ids[u], others[v], best[found], codes.take(pa.array(u)), other_codes.take(pa.array(v)))
+
+
+def _side(seed: int):
+    """On which sides of 20 random planes a coded vector lies."""
     @F.arrow_udf("long")
     def side(codes: pa.Array) -> pa.Array:
-        x = _matrix(codes, np.int8).astype(np.float32)
+        x = _decoded(_rows(codes, np.uint8))[0]
         planes = np.random.default_rng(seed).standard_normal((x.shape[1], 20))
         return pa.array(((x @ planes > 0) @ (1 << np.arange(20))).astype(np.int64))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return side
+
+
+def first_links(nodes: DataFrame, degree: int, seeds: int = 4) -> DataFrame:
+    """Links to start from: the best of some long vectors, and of vectors on the same sides of random planes.
+
+    At most ``LONGEST`` vectors of the greatest length are compared with all, since they
+    are everyone's likeliest neighbours; a table of no more vectors is thereby compared
+    in full. Otherwise vectors are compared in blocks of a fixed size.
+    """
+    @F.arrow_udf(FloatType())
+    def length(codes: pa.Array) -> pa.Array:
+        return pa.array(_decoded(_rows(codes, np.uint8))[1])
+
+    longest = nodes.select("node", "code").orderBy(F.desc(length("code")), "node").limit(LONGEST).collect()
+    long_ids, long_codes = np.array([r.node for r in longest], np.int64), [bytes(r.code) for r in longest]
+
+    def to_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                at = max(0, min(at, batch.num_rows - BLOCK))
-                part = batch.slice(at, BLOCK)
-                x, ids = _matrix(part.column("code"), np.int8).astype(np.float32) / 127, part.column("node").to_numpy()
-                if len(ids) > 1:
-                    sims = x @ x.T
-                    np.fill_diagonal(sims, -9)
-                    k = min(degree, len(ids) - 1)
-                    top = np.argpartition(-sims, k - 1, axis=1)[:, :k]
-                    yield _links(np.repeat(ids, k), ids[top].ravel(), np.take_along_axis(sims, top, axis=1).ravel())
-
-    return (nodes.select("node", "code", side("code").alias("side")).repartitionByRange("side", "node").sortWithinPartitions("side", "node")
-            .select("node", "code").mapInArrow(link, LINKS))
-
-
-def _compare(degree: int):
-    """Links between the members of each neighbourhood that beat the weakest link one of them has."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for at in range(0, batch.num_rows, 4 * BLOCK):
+                part = batch.slice(at, 4 * BLOCK)
+                yield _nearest_of(part.column("node").to_numpy(), part.column("code"), long_ids, pa.array(long_codes, pa.binary()), degree)
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                lists = part.column("members")
-                sizes = lists.value_lengths().to_numpy()
-                flat = lists.flatten()
-                ids, weakest = flat.field("id").to_numpy(), flat.field("weakest").to_numpy()
-                codes = _matrix(flat.field("code"), np.int8).astype(np.float32) / 127
-                rows, most = len(sizes), int(sizes.max())
-                at_row, at_column = np.repeat(np.arange(rows), sizes), np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                x = np.zeros((rows, most, codes.shape[1]), np.float32)
-                x[at_row, at_column] = codes
-                who = np.full((rows, most), -1, np.int64)
-                who[at_row, at_column] = np.arange(len(ids))
-                sims = x @ x.transpose(0, 2, 1)
-                sims[(who < 0)[:, None, :] | np.eye(most, dtype=bool)] = -9
-                k = min(6, most)
-                top = np.argpartition(-sims, k - 1, axis=2)[:, :, :k]
-                best = np.take_along_axis(sims, top, axis=2)
-                u = np.repeat(who[:, :, None], k, axis=2).ravel()
-                v = np.take_along_axis(np.repeat(who[:, None, :], most, axis=1), top, axis=2).ravel()
-                sim = best.ravel()
-                good = (u >= 0) & (v >= 0) & (sim > -9)
-                u, v, sim = u[good], v[good], sim[good]
-                better = (sim > weakest[u]) & (ids[u] != ids[v])
-                yield _links(ids[u[better]], ids[v[better]], sim[better])
-
-    return compare
-
-
-def neighbour_graph(nodes: DataFrame, degree: int = 20, rounds: int = 6) -> DataFrame:
-    """``u, v, sim``: about the ``degree`` nearest of every node, by NN-descent.
-
-    Rounds end early once the links' total similarity gains less than a thousandth.
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(max(0, min(at, batch.num_rows - BLOCK)), BLOCK)
+                ids, codes = part.column("node").to_numpy(), part.column("code")
+                yield _nearest_of(ids, codes, ids, codes, degree)
+
+    plain = nodes.select("node", "code")
+    links = plain.mapInArrow(to_longest, LINKS)
+    partitions = nodes.count() // (8 * BLOCK) + 1
+    for seed in range(seeds):
+        dealt = plain.withColumn("side", _side(seed)("code")).repartitionByRange(partitions, "side", "node").sortWithinPartitions("side", "node")
+        links = links.union(dealt.select("node", "code").mapInArrow(in_blocks, LINKS))
+    return links
+
+
+def _join_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """New links between vectors that meet in a third one, where they beat the weakest link that a vector has."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            lists = batch.slice(at, 256).column("members")
+            sizes = lists.value_lengths().to_numpy()
+            flat = lists.flatten()
+            ids, weakest, codes = flat.field("id").to_numpy(), flat.field("weakest").to_numpy(), flat.field("code")
+            direction, length = _decoded(_rows(codes, np.uint8))
+            ends = np.cumsum(sizes)
+            row, column, most = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(ids)) - np.repeat(ends - sizes, sizes), int(sizes.max())
+            x = np.zeros((len(sizes), most, direction.shape[1]), np.float32)
+            x[row, column] = direction
+            who = np.full((len(sizes), most), -1, np.int64)
+            who[row, column] = np.arange(len(ids))
+            scores = x @ x.transpose(0, 2, 1) * np.where(who < 0, 0, length[who])[:, None, :]
+            scores[(who < 0)[:, None, :] | (ids[who][:, :, None] == ids[who][:, None, :])] = -np.inf
+            scores[scores <= np.where(who < 0, np.inf, weakest[who])[:, :, None]] = -np.inf
+            k = min(8, most)
+            top = np.argpartition(-scores, k - 1, axis=2)[:, :, :k]
+            best = np.take_along_axis(scores, top, axis=2).ravel()
+            found = np.flatnonzero(best > -np.inf)
+            u = np.repeat(who.ravel(), k)[found]
+            v = np.take_along_axis(np.repeat(who[:, None, :], most, axis=1), top, axis=2).ravel()[found]
+            yield _links(ids[u], ids[v], best[found], codes.take(pa.array(u)), codes.take(pa.array(v)))
+
+
+def _kept(links: DataFrame, degree: int) -> DataFrame:
+    """Each vector's best links, with their ``place`` and the vector's ``weakest`` score if its list is full."""
+    once = links.repartition("u").groupBy("u", "v").agg(*[F.first(c).alias(c) for c in ("score", "cu", "cv")])
+    best = _best(once, "u", [F.desc("score"), F.col("v")], degree, "place")
+    own = Window.partitionBy("u")
+    full = F.count("*").over(own) >= degree
+    return staged(best.withColumn("weakest", F.when(full, F.min("score").over(own)).otherwise(F.lit(float("-inf"))).cast("float")), "graph")
+
+
+def neighbour_graph(nodes: DataFrame, degree: int = 30, rounds: int = 5, met: int = 100) -> DataFrame:
+    """Links from every vector to about its ``degree`` best, by NN-descent from :func:`first_links`.
+
+    In each round, up to ``met`` links of a vector, its own before those that lead to it,
+    bring their other ends together. Rounds end early once the links' scores gain less
+    than a hundredth.
     """
-    def trimmed(links: DataFrame) -> DataFrame:
-        return _best(links.groupBy("u", "v").agg(F.max("sim").alias("sim")), "u", [F.desc("sim"), F.col("v")], degree)
-
-    graph = _first_links(nodes, degree, 0)
-    for seed in (1, 2):
-        graph = graph.union(_first_links(nodes, degree, seed))
-    graph = staged(trimmed(graph), "graph")
-    total = graph.agg(F.sum("sim")).first()[0] or 0.0
+    total = lambda links: links.agg(F.sum("score")).first()[0] or 0.0
+    graph = _kept(first_links(nodes, degree), degree)
+    now = total(graph)
+    none = F.lit(float("inf")).cast("float")
     for _ in range(rounds):
-        both = graph.select("u", "v", "sim").union(graph.select("v", "u", "sim")).groupBy("u", "v").agg(F.max("sim").alias("sim"))
-        around = _best(both, "u", [F.desc("sim"), F.col("v")], 3 * degree // 2).selectExpr("u center", "v id")
-        around = around.union(nodes.selectExpr("node center", "node id"))
-        weakest = graph.groupBy("u").agg(F.when(F.count("*") >= degree, F.min("sim")).otherwise(-9.0).cast("float").alias("weakest"))
-        known = nodes.selectExpr("node id", "code").join(weakest.withColumnRenamed("u", "id"), "id", "left").fillna({"weakest": -9.0})
-        groups = around.join(known, "id").groupBy("center").agg(F.collect_list(F.struct("id", "code", "weakest")).alias("members")).select("members")
-        graph = staged(trimmed(graph.union(groups.mapInArrow(_compare(degree), LINKS))), "graph")
-        before, total = total, graph.agg(F.sum("sim")).first()[0] or 0.0
-        if total - before <= 0.001 * abs(total):
+        away = graph.select(F.col("u").alias("center"), F.col("v").alias("id"), F.col("cv").alias("code"), none.alias("weakest"), F.lit(-2e30).alias("order"))
+        towards = graph.select("v", "u", "cu", "weakest", -F.col("score").cast("double"))
+        itself = graph.where("place = 1").select("u", "u", "cu", "weakest", F.lit(-3e30))
+        around = _best(away.union(towards).union(itself), "center", [F.col("order"), F.col("id")], met)
+        groups = around.groupBy("center").agg(F.collect_list(F.struct("id", "code", "weakest")).alias("members")).select("members")
+        graph = _kept(graph.select("u", "v", "score", "cu", "cv").union(groups.mapInArrow(_join_members, LINKS)), degree)
+        before, now = now, total(graph)
+        if now - before <= 0.01 * abs(now):
             break
     return graph
 
@@ -152,31 +198,30 @@ def neighbour_graph(nodes: DataFrame, degree: int = 20, rounds: int = 6) -> Data
 @F.arrow_udf(DoubleType())
 def inner_product(a: pa.Array, b: pa.Array) -> pa.Array:
     """Inner product of vectors held as binary doubles."""
-    return pa.array(np.einsum("ij,ij->i", _matrix(a, np.float64), _matrix(b, np.float64)))
+    return pa.array(np.einsum("ij,ij->i", _rows(a, np.float64), _rows(b, np.float64)))
 
 
-def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame, pool: int = 60, beam: int = 12, rounds: int = 8) -> DataFrame:
-    """``q, v, score``: the best nodes found for each node in ``starts`` (column ``q``) by greedy search from itself.
+@F.arrow_udf(FloatType())
+def coded_product(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Inner product of the direction of ``a`` with ``b``, both given as codes."""
+    x, (y, length) = _decoded(_rows(a, np.uint8))[0], _decoded(_rows(b, np.uint8))
+    return pa.array(np.einsum("ij,ij->i", x, y) * length)
 
-    Each round follows the links of the ``beam`` best nodes not yet expanded, and
-    keeps the ``pool`` best seen; it ends when all of them are expanded.
-    """
-    vectors = nodes.select("node", "vec")
-    asked = starts.join(vectors.withColumnRenamed("node", "q"), "q").withColumnRenamed("vec", "asked")
 
-    def scored(pairs: DataFrame) -> DataFrame:
-        return pairs.join(vectors.withColumnRenamed("node", "v"), "v").join(asked, "q").select("q", "v", inner_product("vec", "asked").alias("score"))
+def walk(graph: DataFrame, starts: DataFrame, pool: int = 240, beam: int = 60, rounds: int = 5) -> DataFrame:
+    """``q, v``: the ``pool`` best vectors found for each node in ``starts`` (column ``q``) by greedy search from its links.
 
-    state = scored(starts.select("q", F.col("q").alias("v"))).withColumn("done", F.lit(False))
+    Each round follows the links of the ``beam`` best vectors not yet expanded.
+    """
+    state = graph.join(starts, F.col("u") == F.col("q"), "left_semi").selectExpr("u q", "v", "score", "cu cq", "false done")
     for _ in range(rounds):
         state = staged(state, "walk")
-        front = _best(state.where("not done"), "q", [F.desc("score"), F.col("v")], beam).select("q", F.col("v").alias("u"))
-        if front.isEmpty():
-            break
-        reached = front.join(graph, "u").select("q", "v").distinct().join(state.select("q", "v"), ["q", "v"], "left_anti")
-        marked = state.join(front.select("q", F.col("u").alias("v"), F.lit(True).alias("now")), ["q", "v"], "left").select("q", "v", "score", (F.col("done") | F.col("now").isNotNull()).alias("done"))
-        state = _best(marked.union(scored(reached).withColumn("done", F.lit(False))), "q", [F.desc("score"), F.col("v")], pool)
-    return state.select("q", "v", "score")
+        front = _best(state.where("not done"), "q", [F.desc("score"), F.col("v")], beam).selectExpr("q", "cq", "v u")
+        reached = front.join(graph.select("u", "v", "cv"), "u").where("v <> q").select("q", "v", coded_product("cq", "cv").alias("score"), "cq", F.lit(False).alias("done"))
+        expanded = front.selectExpr("q", "u v", "cast(null as float) score", "cq", "true done")
+        seen = state.union(reached).union(expanded).repartition("q").groupBy("q", "v").agg(F.max("score").alias("score"), F.first("cq").alias("cq"), F.max("done").alias("done"))
+        state = _best(seen, "q", [F.desc("score"), F.col("v")], pool)
+    return state.select("q", "v")
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
@@ -189,9 +234,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     nodes, members = prepare(vectors)
     graph = neighbour_graph(nodes)
     asking = members.where(queries).selectExpr("vec_id query_id", "node q")
-    found = staged(walk(graph, nodes, asking.select("q").distinct()), "found")
+    starts = asking.select("q").distinct()
+    found = walk(graph, starts).union(starts.select("q", F.col("q").alias("v")))
+    vectors = nodes.select("node", "vec")
+    scored = (found.join(vectors.withColumnRenamed("node", "v"), "v").join(vectors.selectExpr("node q", "vec asked"), "q")
+              .select("q", "v", inner_product("vec", "asked").alias("score")))
     few = _best(members, "node", [F.col("vec_id")], k + 1)
     order = [F.desc("score"), F.col("vec_id")]
-    answers = _best(found.join(few.withColumnRenamed("node", "v"), "v").select("q", "vec_id", "score"), "q", order, k + 1)
+    answers = _best(scored.join(few.withColumnRenamed("node", "v"), "v").select("q", "vec_id", "score"), "q", order, k + 1)
     ranked = asking.join(answers, "q").where("vec_id <> query_id").withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

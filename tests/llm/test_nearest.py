@@ -58,3 +58,23 @@ def test_recall_beside_one_long_vector(spark):
     for r in nearest(df, F.col("vec_id") % 50 == 0).collect():
         found.setdefault(r.query_id, set()).add(r.vec_id)
     assert sum(len(own & set(exact(np.arange(1500), x, q)[0])) for q, own in found.items()) >= 0.95 * 20 * 30
+
+
+def test_recall_with_widely_differing_lengths(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((11_000, 16)) * rng.lognormal(0, 1, (11_000, 1))
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(df, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sum(len(own & set(exact(np.arange(11_000), x, q)[0])) for q, own in found.items()) >= 0.9 * 20 * 110
+
+
+def test_few_vectors_over_many_partitions(spark):
+    rows = [(i, [float(i + 1), 1.0][:1 + i % 2]) for i in range(6)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(8)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    found = [(r.vec_id, r.score) for r in nearest(df, F.col("vec_id") == 1).orderBy("rank").collect()]
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == [(5, 13.0), (4, 10.0), (3, 9.0), (2, 6.0), (0, 2.0)]
