@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import textarrays as ta
 from marketframe.llm.components import connected_components
-from marketframe.llm.staging import narrow, staged
+from marketframe.llm.staging import narrow, passing, staged
 
 BUCKET_BITS = 20
 MOST_FREQUENT = 1 << 16
@@ -101,7 +101,7 @@ def shingle_sets(docs: DataFrame, words: int, sketched: bool) -> DataFrame:
     """``doc_id, n, items``: the size of every document's set and all its hashes, or a parity sketch of them in 16,384 bits."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.slices(batch, "text", 1 << 20):
+            for part in (p.slice(at, 1024) for p in ta.slices(batch, "text", 1 << 20) for at in range(0, p.num_rows, 1024)):
                 doc, h = ta.shingles(ta.words(*ta.buffers(part.column("text")), lower=True), words)
                 rows = part.num_rows
                 sizes = np.bincount(doc, minlength=rows)
@@ -123,11 +123,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     """
     sketches_differ = "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
     for sketched, differ in ((True, sketches_differ), (False, "n + m - 2 * size(array_intersect(x, y))")):
-        needed = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
-        side = staged(shingle_sets(docs.join(needed, "doc_id", "left_semi"), words, sketched), "sets")
-        both = pairs.join(side.toDF("a", "n", "x"), "a").join(side.toDF("b", "m", "y"), "b")
-        pairs = both.where(f"(100 + {percent}) * ({differ}) <= (100 - {percent}) * (n + m)").select("a", "b").distinct()
-        pairs = staged(pairs, "pairs")
+        with passing() as stage:
+            needed = stage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
+            side = stage(shingle_sets(docs.join(needed, "doc_id", "left_semi"), words, sketched), "sets")
+            both = pairs.join(side.toDF("a", "n", "x"), "a").join(side.toDF("b", "m", "y"), "b")
+            pairs = staged(both.where(f"(100 + {percent}) * ({differ}) <= (100 - {percent}) * (n + m)").select("a", "b").distinct(), "pairs")
     return pairs
 
 
@@ -154,32 +154,34 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     classes = signed.where("n > 0").groupBy("n", "g1", "g2").agg(F.min("doc_id").alias("class_id"))
     leaders = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    listed = staged(leaders.select("doc_id", F.posexplode("prefix").alias("pos", "token")), "listed")
-    shared = listed.join(listed.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token", "left_semi")
-    facts = staged(leaders.select("doc_id", "n", *SKETCH).distinct(), "facts")
-    step = math.log(100 / percent) + 1e-9 if percent < 100 else 1.0
-    lists = staged(shared.join(facts.select("doc_id", F.floor(F.log("n") / step).alias("block")), "doc_id"), "lists")
-
-    test = _may_link(percent)
-    heads = lists.groupBy("token", "block").agg(F.min("doc_id").alias("b"))
-    offered = lists.join(heads, ["token", "block"]).where("b < doc_id").select(F.col("doc_id").alias("a"), "b").distinct()
-    side = facts.withColumn("pos", F.lit(0))
-    attached = (offered.join(side.alias("l"), F.col("a") == F.col("l.doc_id")).join(side.alias("r"), F.col("b") == F.col("r.doc_id"))
-                .where(test).groupBy("a").agg(F.min("b").alias("b")))
-    first = _linked(staged(attached, "attached"), docs, words, percent)
-
-    rooted = lists.join(first.selectExpr("a doc_id", "b root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    main = (rooted.groupBy("token", "root").agg(F.count("*").alias("sets")).groupBy("token")
-            .agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("token", "main"))
-    open_lists = staged(rooted.join(main, "token").join(facts, "doc_id"), "open-lists")
-    # Sizes that can match are at most one block apart: they share a pair of blocks, or lie in the neighbouring pair on the nearer side.
-    probes = open_lists.where("root <> main").withColumn("twin", F.explode(F.expr("array(block div 2, block div 2 + 2 * (block % 2) - 1)")))
-    left_open = (probes.alias("l").join(open_lists.withColumn("twin", F.expr("block div 2")).alias("r"), ["token", "twin"])
-                 .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + test)
-                 .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
-    rest = _linked(staged(left_open, "open"), docs, words, percent)
-
-    joined = connected_components(staged(first.union(rest), "edges"))
+    with passing() as stage:
+        listed = stage(leaders.select("doc_id", F.posexplode("prefix").alias("pos", "token")), "listed")
+        shared = listed.join(listed.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "token", "left_semi")
+        facts = stage(leaders.select("doc_id", "n", *SKETCH).distinct(), "facts")
+        step = math.log(100 / percent) + 1e-9 if percent < 100 else 1.0
+        lists = stage(shared.join(facts.select("doc_id", F.floor(F.log("n") / step).alias("block")), "doc_id"), "lists")
+
+        test = _may_link(percent)
+        heads = lists.groupBy("token", "block").agg(F.min("doc_id").alias("b"))
+        offered = lists.join(heads, ["token", "block"]).where("b < doc_id").select(F.col("doc_id").alias("a"), "b").distinct()
+        side = facts.withColumn("pos", F.lit(0))
+        attached = (offered.join(side.alias("l"), F.col("a") == F.col("l.doc_id")).join(side.alias("r"), F.col("b") == F.col("r.doc_id"))
+                    .where(test).groupBy("a").agg(F.min("b").alias("b")))
+        first = _linked(stage(attached, "attached"), docs, words, percent)
+
+        rooted = lists.join(first.selectExpr("a doc_id", "b root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        main = (rooted.groupBy("token", "root").agg(F.count("*").alias("sets")).groupBy("token")
+                .agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("token", "main"))
+        open_lists = stage(rooted.join(main, "token").join(facts, "doc_id"), "open-lists")
+        # Sizes that can match are at most one block apart: they share a pair of blocks, or lie in the neighbouring pair on the nearer side.
+        probes = open_lists.where("root <> main").withColumn("twin", F.explode(F.expr("array(block div 2, block div 2 + 2 * (block % 2) - 1)")))
+        left_open = (probes.alias("l").join(open_lists.withColumn("twin", F.expr("block div 2")).alias("r"), ["token", "twin"])
+                     .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + test)
+                     .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
+        rest = _linked(stage(left_open, "open"), docs, words, percent)
+        edges = staged(first.union(rest), "edges")
+
+    joined = connected_components(edges)
     named = signed.select("doc_id", "n", "g1", "g2").join(classes, ["n", "g1", "g2"], "left")
     return (named.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id")))
