@@ -106,10 +106,14 @@ _ARROW = pa.schema([("part", pa.int64()), ("place", pa.int64()), ("size", pa.int
 
 
 def _started(stored: DataFrame) -> DataFrame:
-    """Shards with ``start``, the tokens of all shards before them; one small row per range is summed in order."""
+    """Shards with ``start``, the tokens of all shards before them.
+
+    One small row for each written range is summed in order and sent to all tasks, so
+    that the shards themselves never move.
+    """
     ranges = stored.groupBy("part").agg(F.sum("size").alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return stored.join(ranges.select("part", before.alias("before")), "part").withColumn("start", F.col("before") + F.col("place"))
+    return stored.join(F.broadcast(ranges.select("part", before.alias("before"))), "part").withColumn("start", F.col("before") + F.col("place"))
 
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, WaveletMatrix]]:
