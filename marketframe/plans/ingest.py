@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -166,7 +168,7 @@ def load_trading_pairs(store: MarketStore, listings: DataFrame, exchange_id: int
     complete, quarantined = ls.split_null_entries(entries)
     kept = ls.first_occurrences(complete).where(F.col("quote_asset").isin(list(quotes)))
     kept = store.stage(kept, "listing_entries")
-    store.append_log(quarantined, "listing_quarantine")
+    append_unlogged(store, quarantined, "listing_quarantine", ["listing_id", "position"])
     new_cur, new_pairs = register_entries(store, kept, exchange_id, load_time)
     return PairLoad(new_cur, new_pairs, quarantined)
 
@@ -290,47 +292,38 @@ def write_bars(store: MarketStore, bars: DataFrame, job: str, load_time=None) ->
 
 REJECTS_SCHEMA = ("response_id bigint, symbol string, timeframe string, page_no int, status int, "
                   "fetched_at timestamp, reason string")
+BAR_REJECTS_SCHEMA = "response_id bigint, symbol string, timeframe string, position bigint"
 
 
-def write_rejects(store: MarketStore, responses: DataFrame) -> DataFrame:
-    """Append responses that yield no bars to the ``response_rejects`` log, each id once.
-
-    The rows are written straight to the log (the ids already logged were
-    listed when the plan was built), then read back from it.
-    """
-    _, rejects = kl.split_failed_responses(responses)
+def append_unlogged(store: MarketStore, rows: DataFrame, name: str, key: list[str], schema=None) -> None:
+    """Append rows to a log, leaving out those whose ``key`` it already holds (null keys included)."""
     try:
-        logged = store.read_log("response_rejects", REJECTS_SCHEMA)
-        rejects = rejects.join(logged.select("response_id"), "response_id", "left_anti")
+        logged = store.read_log(name, schema or rows.schema).select(*[F.col(c).alias(f"logged_{c}") for c in key])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"logged_{c}")) for c in key])
+        rows = rows.join(logged, same, "left_anti")
     except AnalysisException:
-        logged = None
-    store.append_log(rejects, "response_rejects")
-    fresh = store.read_log("response_rejects", REJECTS_SCHEMA)
-    if logged is None:
-        return fresh
-    return fresh.join(logged.select("response_id"), "response_id", "left_anti")
-
+        pass  # nothing logged yet
+    store.append_log(rows, name)
 
-BAR_REJECTS_SCHEMA = "response_id bigint, symbol string, timeframe string, position bigint"
 
+def land(store: MarketStore, responses: DataFrame) -> DataFrame:
+    """Parse responses once into written landed klines, and log what cannot be stored, each reject once.
 
-def write_bar_rejects(store: MarketStore, responses: DataFrame) -> None:
-    """Append finished klines that cannot be stored to the ``bar_rejects`` log, each once."""
+    Responses that yield no bars go to ``response_rejects``, and finished klines
+    without a usable time, price or volume to ``bar_rejects``.
+    """
+    landed = store.stage(kl.landed_klines(responses), "landed")
+    append_unlogged(store, kl.rejected_responses(landed), "response_rejects", ["response_id"], REJECTS_SCHEMA)
     key = ["response_id", "position"]
-    rejects = (kl.finished_klines(responses).where(~kl.usable_bar())
-               .select("response_id", "symbol", "timeframe", "position").dropDuplicates(key))
-    try:
-        rejects = rejects.join(store.read_log("bar_rejects", BAR_REJECTS_SCHEMA).select(*key), key, "left_anti")
-    except AnalysisException:
-        pass  # nothing logged yet
-    store.append_log(rejects.select("response_id", "symbol", "timeframe", "position"), "bar_rejects")
+    bad = kl.finished_klines(landed).where(~kl.usable_bar()).select("response_id", "symbol", "timeframe", "position").dropDuplicates(key)
+    append_unlogged(store, bad, "bar_rejects", key, BAR_REJECTS_SCHEMA)
+    return landed
 
 
 def backfill_bars(store: MarketStore, responses: DataFrame, quote: str = "BTC",
                   timeframe: str = "1d", load_time=None) -> DataFrame:
     """Load the landed history of every ``quote`` pair without stored bars of ``timeframe``."""
-    write_rejects(store, responses)
-    write_bar_rejects(store, responses)
+    responses = land(store, responses)
     tables = store.tables()
     bars = store.stage(backfill_candidates(responses, tables, quote, timeframe, store.bar_summary()),
                        "backfill_candidates")
@@ -347,19 +340,18 @@ def incremental_update(store: MarketStore, responses: DataFrame, quote: str = "B
     With ``report_conflicts``, incoming bars that differ from the stored copy
     of their key go to the ``bar_conflicts`` log; the stored copy is kept.
     """
-    write_rejects(store, responses)
-    write_bar_rejects(store, responses)
+    responses = land(store, responses)
     t = store.tables()
     eligible = store.stage(eligible_update_bars(responses, t, quote, timeframe,
                                                 store.bar_summary()), "update_candidates")
     if report_conflicts:
-        store.append_log(conflicting_copies(eligible, t.ohlcv), "bar_conflicts")
+        append_unlogged(store, conflicting_copies(eligible, t.ohlcv), "bar_conflicts", [*schemas.BAR_KEY, *VALUE_COLUMNS])
     return write_bars(store, not_stored(eligible, t.ohlcv), "update", load_time)
 
 
 def append_bars(store: MarketStore, responses: DataFrame, load_time=None) -> DataFrame:
     """Append every finished bar of any pair and timeframe that the bar table does not hold."""
-    write_bar_rejects(store, responses)
+    responses = land(store, responses)
     tables = store.tables()
     bars = store.stage(decoded_bars(responses, tables.market_pairs), "append_candidates")
     return write_bars(store, not_stored(bars, tables.ohlcv), "append", load_time)

@@ -178,22 +178,25 @@ class MarketStore:
     def replace(self, staged: str, name: str) -> None:
         """Put the written folder ``staged`` in the place of ``name``, a table or one month of bars.
 
-        The old folder moves to ``_replaced`` and stays there. If the second
-        move never happens, the next store opened here moves the old one back.
+        The old folder waits under ``_replacing`` until the new one is in place, then
+        stays under ``_replaced``. Only a folder still waiting was left by a replacement
+        that broke off; the next store opened here puts it back if its place is empty.
         """
-        self._rename(self.path(name), f"{self.location}/_replaced/{uuid.uuid4().hex}/{name}")
+        waiting = f"_replacing/{uuid.uuid4().hex}/{name}"
+        self._rename(self.path(name), self.path(waiting))
         self._rename(staged, self.path(name))
+        self._rename(self.path(waiting), self.path(waiting.replace("_replacing", "_replaced", 1)))
 
     def _restore(self) -> None:
-        """Move back folders that a broken-off replacement left without a successor."""
+        """End replacements that broke off: put the old folder back, or aside if the new one is in place."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path
         fs = path(self.location).getFileSystem(self.spark._jsc.hadoopConfiguration())
         for pattern in ("market_pairs", f"ohlcv/{schemas.OPEN_MONTH}=*"):
-            for old in fs.globStatus(path(f"{self.location}/_replaced/*/{pattern}")) or []:
+            for old in fs.globStatus(path(f"{self.location}/_replacing/*/{pattern}")) or []:
                 found = old.getPath().toString()
-                name = found.split("/_replaced/")[1].split("/", 1)[1]
-                if not fs.exists(path(self.path(name))):
-                    self._rename(found, self.path(name))
+                batch, name = found.split("/_replacing/")[1].split("/", 1)
+                done = fs.exists(path(self.path(name)))
+                self._rename(found, self.path(f"_replaced/{batch}/{name}" if done else name))
 
     def replace_months(self, bars: DataFrame, job: str) -> None:
         """Replace the months that ``bars`` open in by exactly these rows, one month at a time."""

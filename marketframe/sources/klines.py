@@ -34,19 +34,31 @@ OPEN_TIME, OPEN, HIGH, LOW, CLOSE, CLOSE_TIME, QUOTE_VOLUME = 0, 1, 2, 3, 4, 6,
 def parsed_body() -> Column:
     """The body as ``array<array<string>>``; null when it is empty or the whole of it is not a JSON array.
 
-    Bare numbers are quoted first, so that they keep the digits they were sent
-    with. An array that holds no klines is empty.
+    Numbers keep the digits they were sent with. The parser keeps those of whole
+    numbers by itself, so only bodies with other bare numbers have these put in quotes
+    first. An array that holds no klines is empty.
     """
-    quoted = F.regexp_replace("body", r"([\[,]\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,\]])", '$1"$2"')
-    other = F.from_json("body", "array<string>")
-    empty = F.from_json(F.lit("[]"), schemas.KLINE_BODY)
-    parsed = F.coalesce(F.from_json(quoted, schemas.KLINE_BODY), F.when(other.isNotNull(), empty))
-    return F.when(F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*$"), parsed)
+    body = F.btrim("body", F.lit(" \t\r\n"))
+    number = r"(?<![\w.+-])-?[0-9]+[.eE][0-9.eE+-]*"
+    # Without escaped quotes, every second part between quotes lies outside strings.
+    plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    parts = F.transform(F.split(plain, '"', -1), lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, number, '"$0"')).otherwise(part))
+    exact = F.when(body.rlike(r"[\[,]\s*-?[0-9]+[.eE]"), F.array_join(parts, '"')).otherwise(body)
+    klines = F.from_json(exact, schemas.KLINE_BODY)
+    no_klines = F.when(F.from_json(body, "array<string>").isNotNull(), F.from_json(F.lit("[]"), schemas.KLINE_BODY))
+    return F.when(body.startswith("[") & body.endswith("]"), F.coalesce(klines, no_klines))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response id: re-delivered copies are identical rows."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response id: re-delivered copies are identical rows.
+
+    Only responses that came more than once are moved to find their copies; their ids
+    come from a scan of the id column.
+    """
+    repeated = responses.groupBy("response_id").count().where("count > 1").select("response_id")
+    once = responses.join(repeated, "response_id", "left_anti")
+    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return once.unionByName(copies).select(*responses.columns)
 
 
 def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,45 +68,45 @@ def split_failed_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``body`` when the body is null, empty or not a JSON array (an error
     object, HTML). Status 200 with ``[]`` is good and yields no bars. The two
     sides partition the distinct responses. Good rows carry ``klines``, the
-    parsed body. The rejects are judged where each body is read and only
-    their narrow envelope is de-duplicated, so no raw body is shuffled for
-    them.
+    parsed body. The rejects are judged where each body is read, in one parse, and
+    only their narrow envelope is de-duplicated.
     """
-    parsed = responses.withColumn("klines", parsed_body())
-    failed = F.when(F.col("status") != OK_STATUS, F.lit("status")).when(
-        F.col("klines").isNull(), F.lit("body"))
-    tagged = parsed.withColumn("reason", failed)
-    good = distinct_responses(tagged.where(F.col("reason").isNull())).drop("reason", "body")
-    rejects = (tagged.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
-               .dropDuplicates(["response_id"]))
-    return good, rejects
-
-
-def good_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Responses with status 200 and a JSON-array body, with the parsed ``klines``.
-
-    ``dedupe=False`` skips collapsing re-delivered copies for callers that
-    collapse on the bar key later anyway (copies are identical, so they
-    cannot change the winner); it saves a shuffle of the raw bodies.
+    # Exploding the reason, rather than filtering on it, keeps Spark from parsing again for the filter.
+    reason = F.when(F.col("status") != OK_STATUS, F.array(F.lit("status"))).when(parsed_body().isNull(), F.array(F.lit("body")))
+    rejects = responses.select(*ENVELOPE, F.explode(reason).alias("reason")).dropDuplicates(["response_id"])
+    good = distinct_responses(responses).where(F.col("status") == OK_STATUS).withColumn("klines", parsed_body())
+    return good.where(F.col("klines").isNotNull()).drop("body"), rejects
+
+
+def explode_klines(responses: DataFrame) -> DataFrame:
+    """One row per kline with its 0-based ``position``, the ``page_size`` of its body and its ``fields``.
+
+    A response without klines has one row without a position, and no ``page_size``
+    either if it failed. Each body is parsed once.
+    """
+    parsed = responses.select(*ENVELOPE, F.when(F.col("status") == OK_STATUS, parsed_body()).alias("klines"))
+    return parsed.select(*ENVELOPE, F.when(F.col("klines").isNotNull(), F.size("klines")).cast("bigint").alias("page_size"),
+                         F.posexplode_outer("klines").alias("position", "fields")).withColumn("position", F.col("position").cast("bigint"))
+
+
+def landed_klines(responses: DataFrame) -> DataFrame:
+    """All that the loads need of landed responses in typed, narrow rows: see :func:`explode_klines`, decoded.
+
+    Rows that already have this form pass as they are, so a load can write them once
+    and take rejects, counts and bars from the written table.
     """
-    src = distinct_responses(responses) if dedupe else responses
-    return (src.where(F.col("status") == OK_STATUS)
-            .withColumn("klines", parsed_body())
-            .where(F.col("klines").isNotNull())
-            .drop("body"))
+    return responses if "page_size" in responses.columns else decode_bar_fields(explode_klines(responses)).drop("fields")
 
 
-def explode_klines(good: DataFrame) -> DataFrame:
-    """One row per kline with its 0-based ``position`` and the ``page_size`` of its body."""
-    return good.select(*[c for c in good.columns if c != "klines"],
-                       F.size("klines").cast("bigint").alias("page_size"),
-                       F.posexplode("klines").alias("position", "fields")
-                       ).withColumn("position", F.col("position").cast("bigint"))
+def rejected_responses(landed: DataFrame) -> DataFrame:
+    """The rejects of :func:`split_failed_responses`, from landed klines."""
+    reason = F.when(F.col("status") != OK_STATUS, "status").otherwise("body")
+    return landed.where("page_size is null").select(*ENVELOPE, reason.alias("reason")).dropDuplicates(["response_id"])
 
 
 def read_kline_pages(responses: DataFrame) -> DataFrame:
     """Every kline of every good, distinct response, with page, position and page size."""
-    klines = explode_klines(good_responses(responses))
+    klines = explode_klines(distinct_responses(responses)).where("position is not null")
     return klines.select("response_id", "symbol", "timeframe", "page_no", "fetched_at",
                          "position", "page_size", "fields")
 
@@ -126,7 +138,7 @@ def decode_bar_fields(klines: DataFrame) -> DataFrame:
 
 def klines_to_bars(responses: DataFrame, pairs: DataFrame) -> DataFrame:
     """Decode every kline of good responses (the last included) for every pair named by its symbol."""
-    klines = decode_bar_fields(explode_klines(good_responses(responses)))
+    klines = decode_bar_fields(explode_klines(distinct_responses(responses)).where("position is not null"))
     ids = pairs.select(F.col("id").alias("market_pair_id"), "symbol")
     return (klines.join(ids, "symbol")
             .select("response_id", "position", "market_pair_id", "data_type", "timeframe",
@@ -136,7 +148,7 @@ def klines_to_bars(responses: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def klines_to_float_bars(responses: DataFrame) -> DataFrame:
     """Six-field float form of every kline: whole-second open time, then OHLC and field 7 as doubles."""
-    klines = explode_klines(good_responses(responses))
+    klines = explode_klines(distinct_responses(responses)).where("position is not null")
     return klines.select(
         "response_id", "position",
         epoch_ms_to_second(_ms(OPEN_TIME)).alias("open_time"),
@@ -144,16 +156,14 @@ def klines_to_float_bars(responses: DataFrame) -> DataFrame:
           ((OPEN, "open"), (HIGH, "high"), (LOW, "low"), (CLOSE, "close"), (QUOTE_VOLUME, "volume"))])
 
 
-def finished_klines(responses: DataFrame, timeframe: str | None = None,
-                    dedupe: bool = False) -> DataFrame:
+def finished_klines(responses: DataFrame, timeframe: str | None = None) -> DataFrame:
     """Finished klines of good responses (each response's last kline dropped), decoded.
 
-    ``timeframe`` keeps responses of one timeframe only. Columns: the
-    envelope, ``position`` and the decoded bar columns.
+    ``responses`` may also be landed klines. ``timeframe`` keeps responses of one
+    timeframe only. Columns: the envelope, ``position`` and the decoded bar columns.
     """
     src = responses if timeframe is None else responses.where(F.col("timeframe") == timeframe)
-    klines = drop_page_tail(explode_klines(good_responses(src, dedupe=dedupe)))
-    return decode_bar_fields(klines)
+    return drop_page_tail(landed_klines(src))
 
 
 def usable_bar() -> Column:
@@ -212,23 +222,15 @@ def stitch_pages(responses: DataFrame, timeframe: str | None = None) -> DataFram
 def ingest_counts(responses: DataFrame) -> DataFrame:
     """Load report per symbol and timeframe: good responses, finished klines and distinct bars.
 
-    ``klines`` counts every finished kline, overlaps between responses
-    included; ``bars`` counts their distinct open times. Each body is reduced
-    where it is read to one narrow row per response (its finished-kline
-    count) and to its open times; re-delivered responses are then dropped
-    on those narrow rows, so no raw body is shuffled.
+    ``klines`` counts every finished kline, overlaps between responses included;
+    ``bars`` counts their distinct open times. One pass reduces each body to its open
+    times; these are grouped first, which also drops responses delivered again.
     """
-    good = good_responses(responses, dedupe=False)
-    per_response = (good.select("response_id", "symbol", "timeframe",
-                                F.greatest(F.size("klines") - 1, F.lit(0)).alias("finished"))
-                    .dropDuplicates(["response_id"])
-                    .groupBy("symbol", "timeframe")
-                    .agg(F.count(F.lit(1)).cast("bigint").alias("responses"),
-                         F.sum("finished").cast("bigint").alias("klines")))
-    opens = (drop_page_tail(explode_klines(good))
-             .select("symbol", "timeframe", _ms(OPEN_TIME).alias("open_ms"))
-             .groupBy("symbol", "timeframe")
-             .agg(F.count_distinct("open_ms").cast("bigint").alias("bars")))
-    return (per_response.join(opens, ["symbol", "timeframe"], "left")
-            .select("symbol", "timeframe", "responses", "klines",
-                    F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars")))
+    landed = explode_klines(responses).where("page_size is not null").select(
+        "symbol", "timeframe", "response_id", "position", (F.col("position") < F.col("page_size") - 1).alias("finished"), _ms(OPEN_TIME).alias("open_ms"))
+    # Each good response has exactly one row that is not finished: its last kline, or the one of an empty body.
+    facts = landed.select("symbol", "timeframe", F.coalesce("finished", F.lit(False)).alias("finished"), "response_id", "position", "open_ms").distinct()
+    bars = facts.groupBy("symbol", "timeframe", F.when(F.col("finished"), F.col("open_ms")).alias("open_ms")).agg(
+        F.count_if(~F.col("finished")).alias("responses"), F.count_if("finished").alias("klines"))
+    return bars.groupBy("symbol", "timeframe").agg(
+        F.sum("responses").alias("responses"), F.sum("klines").alias("klines"), F.count("open_ms").alias("bars"))
