@@ -281,11 +281,15 @@ def append_candidates(responses: DataFrame, tables) -> DataFrame:
     return not_stored(decoded_bars(responses, tables.market_pairs), tables.ohlcv)
 
 
+def with_ids(store: MarketStore, bars: DataFrame, load_time=None) -> DataFrame:
+    """New bars as table rows, with ids above all given out and a load time; write them before any use."""
+    ids = next_fact_ids(store.bar_summary()).alias("id")
+    return apply_defaults(bars.select(ids, *OUTPUT_BAR_COLUMNS), "ohlcv", load_time)
+
+
 def write_bars(store: MarketStore, bars: DataFrame, job: str, load_time=None) -> DataFrame:
     """Give new bars ids and a load time, stage them, append them; return the staged rows."""
-    rows = apply_defaults(bars.select(next_fact_ids(store.bar_summary()).alias("id"),
-                                      *OUTPUT_BAR_COLUMNS), "ohlcv", load_time)
-    staged = store.stage(rows, job)
+    staged = store.stage(with_ids(store, bars, load_time), job)
     store.append(staged, "ohlcv")
     return staged
 
