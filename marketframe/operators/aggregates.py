@@ -2,8 +2,8 @@
 
 Aggregates keyed by pair are skew-safe by construction: Spark aggregates
 partially on the map side, so a pair holding a large share of all rows sends
-one partial row per map task, not its rows. Exact distinct counts group by
-``(pair, open_time)`` first, which spreads a hot pair over many reducers.
+one partial row per map task, not its rows. Exact distinct counts of open times
+come from bitmaps, which merge in the same way.
 """
 
 from __future__ import annotations
@@ -33,10 +33,20 @@ def avg_daily_volume(bars: DataFrame, since=VOLUME_SINCE) -> DataFrame:
 
 
 def bar_coverage(bars: DataFrame, since=COVERAGE_SINCE) -> DataFrame:
-    """Exact number of distinct open times per pair since ``since``, over all timeframes."""
-    recent = filter_since(bars, since)
-    return (recent.groupBy("market_pair_id")
-            .agg(F.count_distinct("open_time").alias("bar_count")))
+    """Exact number of distinct open times per pair since ``since``, over all timeframes.
+
+    Each whole minute is a bit in its pair's bitmap of about three weeks. Bitmaps are
+    built and merged before the shuffle, so single open times never move; only times
+    between whole minutes are counted as they are.
+    """
+    micros = F.unix_micros("open_time")
+    whole = micros % 60_000_000 == 0
+    minute = F.when(whole, F.floor(micros / F.lit(60_000_000))).cast("bigint")
+    maps = (filter_since(bars, since)
+            .groupBy("market_pair_id", F.bitmap_bucket_number(minute).alias("bucket"), F.when(~whole, F.col("open_time")).alias("between"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(minute)).alias("minutes")))
+    times = F.when(F.col("between").isNotNull(), F.lit(1)).otherwise(F.bitmap_count("minutes"))
+    return maps.groupBy("market_pair_id").agg(F.sum(times).cast("bigint").alias("bar_count"))
 
 
 def covered_pairs(bars: DataFrame, since=COVERAGE_SINCE, min_bars: int = 330) -> DataFrame:
@@ -68,12 +78,9 @@ def liquidity_stats(bars: DataFrame, coverage_since, volume_since=VOLUME_SINCE)
     ``coverage_since`` over all timeframes and the volume figures cover daily
     bars since ``volume_since``.
 
-    The two halves read the same columns but shuffle differently. Coverage
-    shuffles only (pair, open_time) keys of rows since ``coverage_since``,
-    first grouped by both so that a pair holding a third of all rows is
-    spread over the reducers by open time. Volume combines daily rows on the
-    map side, so it shuffles one partial row per pair and task. Both end up
-    as one row per pair, joined on the pair id.
+    Both halves combine rows before the shuffle: coverage sends one bitmap per
+    pair, three weeks and task, volume one partial row per pair and task. Both
+    end up as one row per pair, joined on the pair id.
     """
     coverage = bar_coverage(bars, coverage_since)
     volume = avg_daily_volume(bars, volume_since)

@@ -54,7 +54,8 @@ class MarketStore:
         return f"{self.location}/{name}"
 
     def stored_schema(self, name: str):
-        return schemas.OHLCV_STORED if name == "ohlcv" else schemas.STORED_TABLES[name]
+        by_month = {"ohlcv": schemas.OHLCV_STORED, "rollups": schemas.ROLLUPS}
+        return by_month.get(name) or schemas.STORED_TABLES[name]
 
     def exists(self, name: str) -> bool:
         try:
@@ -182,32 +183,43 @@ class MarketStore:
         stays under ``_replaced``. Only a folder still waiting was left by a replacement
         that broke off; the next store opened here puts it back if its place is empty.
         """
+        if not self._is_there(self.path(name)):
+            self._rename(staged, self.path(name))
+            return
         waiting = f"_replacing/{uuid.uuid4().hex}/{name}"
         self._rename(self.path(name), self.path(waiting))
         self._rename(staged, self.path(name))
         self._rename(self.path(waiting), self.path(waiting.replace("_replacing", "_replaced", 1)))
 
+    def _is_there(self, folder: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def _restore(self) -> None:
         """End replacements that broke off: put the old folder back, or aside if the new one is in place."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path
         fs = path(self.location).getFileSystem(self.spark._jsc.hadoopConfiguration())
-        for pattern in ("market_pairs", f"ohlcv/{schemas.OPEN_MONTH}=*"):
+        for pattern in ("market_pairs", f"ohlcv/{schemas.OPEN_MONTH}=*", f"rollups/{schemas.OPEN_MONTH}=*"):
             for old in fs.globStatus(path(f"{self.location}/_replacing/*/{pattern}")) or []:
                 found = old.getPath().toString()
                 batch, name = found.split("/_replacing/")[1].split("/", 1)
                 done = fs.exists(path(self.path(name)))
                 self._rename(found, self.path(f"_replaced/{batch}/{name}" if done else name))
 
-    def replace_months(self, bars: DataFrame, job: str) -> None:
-        """Replace the months that ``bars`` open in by exactly these rows, one month at a time."""
-        staged = f"{self.location}/_loads/{job}/{uuid.uuid4().hex}"
+    def write_months(self, rows: DataFrame, name: str, folder: str | None = None) -> None:
+        """Write rows that carry their month to a new folder (that of table ``name`` by default), one part per month."""
         order = [schemas.OPEN_MONTH, "market_pair_id", "timeframe", "open_time"]
-        (bars.select(*self.stored_schema("ohlcv").fieldNames()).repartitionByRange(*order).sortWithinPartitions(*order)
-         .write.partitionBy(schemas.OPEN_MONTH).parquet(staged))
-        months = self.spark.read.schema(self.stored_schema("ohlcv")).parquet(staged).select(schemas.OPEN_MONTH).distinct()
+        (rows.select(*self.stored_schema(name).fieldNames()).repartitionByRange(*order).sortWithinPartitions(*order)
+         .write.partitionBy(schemas.OPEN_MONTH).parquet(folder or self.path(name)))
+
+    def replace_months(self, rows: DataFrame, job: str, name: str = "ohlcv") -> None:
+        """Replace the months that ``rows`` open in by exactly these rows, one month at a time."""
+        staged = f"{self.location}/_loads/{job}/{uuid.uuid4().hex}"
+        self.write_months(rows, name, staged)
+        months = self.spark.read.schema(self.stored_schema(name)).parquet(staged).select(schemas.OPEN_MONTH).distinct()
         for month in sorted(str(r[0]) for r in months.collect()):
             folder = f"{schemas.OPEN_MONTH}={month}"
-            self.replace(f"{staged}/{folder}", f"ohlcv/{folder}")
+            self.replace(f"{staged}/{folder}", f"{name}/{folder}")
 
     def append_log(self, df: DataFrame, name: str) -> None:
         """Append rows to a side table (rejects, quarantine, violations) under ``_logs``."""

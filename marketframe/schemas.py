@@ -83,6 +83,21 @@ OHLCV = StructType([
 OPEN_MONTH = "open_month"
 OHLCV_STORED = StructType(OHLCV.fields + [_f(OPEN_MONTH, DateType(), True)])
 
+# Weekly and monthly bars kept beside the bar table, in months by their start.
+ROLLUPS = StructType([
+    _f("market_pair_id", LongType()),
+    _f("timeframe", StringType()),
+    _f("open_time", TimestampType()),
+    _f("close_time", TimestampType()),
+    _f("open_price", PRICE),
+    _f("high_price", PRICE),
+    _f("low_price", PRICE),
+    _f("close_price", PRICE),
+    _f("volume", VOLUME),
+    _f("bar_count", LongType()),
+    _f(OPEN_MONTH, DateType(), True),
+])
+
 LISTING_ENTRY = StructType([
     StructField("symbol", StringType(), True),
     StructField("baseAsset", StringType(), True),
