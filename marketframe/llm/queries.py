@@ -52,7 +52,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = disclosure.find_personal_data(_table(spark, folder, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))), ",")
     counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{k}')) as bigint) n_{k}") for k in disclosure.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.concat("base", F.sort_array("added"))).alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
