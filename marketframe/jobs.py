@@ -25,6 +25,7 @@ from marketframe.operators import resample as rs
 from marketframe.operators import windows as win
 from marketframe.plans import backtest
 from marketframe.plans import ingest as ing
+from marketframe.plans import liquidity
 from marketframe.plans import maintenance as mt
 from marketframe.plans import ranking as rk
 from marketframe.plans.store import MarketStore
@@ -427,3 +428,20 @@ def export_ordered_closes(spark, folder, location=None):
               .select("symbol", "market_pair_id", "id", "open_time", "close_price"))
     return ordering.write_in_order(ordering.order_series(closes), fresh_location(spark, "sorted_closes"),
                                    location or fresh_location(spark, "export_ordered_closes"))
+
+
+def asset_liquidity(spark, folder):
+    """All assets by mean daily volume in BTC over all their quotes and exchanges."""
+    t = _tables(spark, folder)
+    return liquidity.asset_liquidity(t.ohlcv, t.market_pairs, t.cryptocurrencies)
+
+
+def order_scores(spark, folder, location=None, first_anchor="2017-10-01", last_anchor="2024-01-14"):
+    """Write every pair's score of every week, lowest first, to files in that order; return them.
+
+    Without ``location`` the files go to a fresh folder under the session's checkpoint directory.
+    """
+    t = _tables(spark, folder)
+    scores = rk.weekly_scores_all_pairs(t.ohlcv, t.market_pairs, first_anchor, last_anchor)
+    return ordering.write_in_order(ordering.order_scores(scores, within=["anchor"]), fresh_location(spark, "sorted_scores"),
+                                   location or fresh_location(spark, "order_scores"))

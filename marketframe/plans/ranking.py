@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketframe.functions.columns import (as_date, log_close, midnight, trade_link, ts_lit,
                                            week_anchor_of)
@@ -36,6 +37,7 @@ from marketframe.operators import aggregates as agg
 from marketframe.operators import filters as flt
 from marketframe.operators import joins
 from marketframe.operators import momentum as mom
+from marketframe.operators.ordering import score_order
 from marketframe.sources.tables import prune_months
 
 VARIANTS = ("weekly", "trailing", "any_history")
@@ -203,6 +205,23 @@ def weekly_momentum_history(bars: DataFrame, pairs: DataFrame, first_anchor, las
     return _ranked_output(scored, ascending=True, partition=("anchor",), n=bucket_size)
 
 
+def weekly_scores_all_pairs(bars: DataFrame, pairs: DataFrame, first_anchor, last_anchor, days: int = 75, trim: int = 14) -> DataFrame:
+    """Score of every pair for every Sunday, any quote, with its ``rank`` from the lowest score of that Sunday.
+
+    Columns: ``anchor, rank, market_pair_id, symbol, score``. Pairs without a score are left out.
+    """
+    first, last = week_anchor_of(as_date(first_anchor)), week_anchor_of(as_date(last_anchor))
+    lo, hi = midnight(first - dt.timedelta(days=days)), midnight(last)
+    daily = prune_months(flt.filter_timeframe(bars, "1d"), lo, hi).where(F.col("open_time").between(ts_lit(lo), ts_lit(hi)))
+    closes = daily.select("market_pair_id", "open_time", "close_price").withColumn(
+        "anchor", F.explode(sunday_anchors_covering("open_time", first, last, days)))
+    fits = mom.score_series(closes, "desc", trim, ("anchor", "market_pair_id")).where("score is not null")
+    names = pairs.select(F.col("id").alias("market_pair_id"), "symbol")
+    scores = fits.join(names, "market_pair_id").select("anchor", "market_pair_id", "symbol", mom.rounded("score"))
+    place = F.row_number().over(Window.partitionBy("anchor").orderBy(*score_order()))
+    return scores.select("anchor", place.cast("bigint").alias("rank"), "market_pair_id", "symbol", "score")
+
+
 def pair_log_series(bars: DataFrame, market_pair_id: int, as_of, days: int = 75,
                     trim: int = 14) -> DataFrame:
     """One pair's trimmed, newest-first series: ``position, open_time, close_price, log_close``."""

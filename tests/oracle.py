@@ -9,6 +9,8 @@ from collections import Counter
 
 import duckdb
 
+# Decimal places compared where sums of doubles may differ in their last digits.
+DIGITS = {"asset_liquidity": 5}
 TABLES = ("exchanges", "cryptocurrencies", "market_pairs", "ohlcv", "exchange_listings",
           "kline_responses")
 

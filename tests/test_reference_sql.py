@@ -28,7 +28,7 @@ def con(folder):
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_reference_sql(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
-    ok, msg = oracle.compare(df, con, reference_sql.load(name))
+    ok, msg = oracle.compare(df, con, reference_sql.load(name), oracle.DIGITS.get(name, 9))
     assert ok, msg
     if name not in MAY_BE_EMPTY:
         assert df.limit(1).count() == 1, "expected rows"
