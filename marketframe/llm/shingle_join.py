@@ -30,6 +30,7 @@ from marketframe.llm.staging import narrow, passing, staged
 BUCKET_BITS = 20
 MOST_FREQUENT = 1 << 16
 SKETCH = [f"x{i}" for i in range(8)]
+LISTED = 2  # parts of the sketch that index lists carry; the others only meet the pairs that these leave
 _SHIFT = np.uint64(64 - BUCKET_BITS)
 
 
@@ -131,9 +132,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return pairs
 
 
-def _may_link(percent: int) -> str:
-    """SQL test that two listed sets can still reach the threshold: by size, position in the list, and sketch."""
-    bits = " + ".join(f"bit_count(l.{x} ^ r.{x})" for x in SKETCH)
+def _may_link(percent: int, sketch: list[str]) -> str:
+    """SQL test that two listed sets can still reach the threshold: by size, position in the list, and parts of the sketch."""
+    bits = " + ".join(f"bit_count(l.{x} ^ r.{x})" for x in sketch)
     return (f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
             f" and (100 + {percent}) * least(l.n - l.pos, r.n - r.pos) >= {percent} * (l.n + r.n)"
             f" and (100 + {percent}) * ({bits}) <= (100 - {percent}) * (l.n + r.n)")
@@ -161,7 +162,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
         step = math.log(100 / percent) + 1e-9 if percent < 100 else 1.0
         lists = stage(shared.join(facts.select("doc_id", F.floor(F.log("n") / step).alias("block")), "doc_id"), "lists")
 
-        test = _may_link(percent)
+        test = _may_link(percent, SKETCH)
         heads = lists.groupBy("token", "block").agg(F.min("doc_id").alias("b"))
         offered = lists.join(heads, ["token", "block"]).where("b < doc_id").select(F.col("doc_id").alias("a"), "b").distinct()
         side = facts.withColumn("pos", F.lit(0))
@@ -172,13 +173,16 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
         rooted = lists.join(first.selectExpr("a doc_id", "b root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         main = (rooted.groupBy("token", "root").agg(F.count("*").alias("sets")).groupBy("token")
                 .agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("token", "main"))
-        open_lists = stage(rooted.join(main, "token").join(facts, "doc_id"), "open-lists")
+        open_lists = stage(rooted.join(main, "token").join(facts.drop(*SKETCH[LISTED:]), "doc_id"), "open-lists")
         # Sizes that can match are at most one block apart: they share a pair of blocks, or lie in the neighbouring pair on the nearer side.
         probes = open_lists.where("root <> main").withColumn("twin", F.explode(F.expr("array(block div 2, block div 2 + 2 * (block % 2) - 1)")))
         left_open = (probes.alias("l").join(open_lists.withColumn("twin", F.expr("block div 2")).alias("r"), ["token", "twin"])
-                     .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + test)
+                     .where("l.root <> r.root and (r.root = r.main or l.doc_id < r.doc_id) and " + _may_link(percent, SKETCH[:LISTED]))
                      .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
-        rest = _linked(stage(left_open, "open"), docs, words, percent)
+        left_open = stage(left_open, "open")
+        closer = (left_open.join(side.alias("l"), F.col("a") == F.col("l.doc_id")).join(side.alias("r"), F.col("b") == F.col("r.doc_id"))
+                  .where(test).select("a", "b"))
+        rest = _linked(stage(closer, "closer"), docs, words, percent)
         edges = staged(first.union(rest), "edges")
 
     joined = connected_components(edges)
