@@ -69,9 +69,11 @@ def test_clear_works_under_dynamic_overwrite_and_keeps_columns(spark, scratch):
 
 def test_payload_text_is_kept_exactly(spark):
     rows = [response(1, "A", None, body='[[1.10, 12345678901234567890, "2.50"]]'), response(2, "A", None, body='[[1,"a"]] <html>'),
-            response(3, "A", None, body="[1,2]"), response(4, "A", None, body="[]")]
+            response(3, "A", None, body="[1,2]"), response(4, "A", None, body="[]"),
+            response(5, "A", None, body=r' [["a,4,b", "c\",1.50,\\", 1.50, 1E3]] ')]
     good, rejects = kl.split_failed_responses(responses(spark, rows))
-    assert {r.response_id: r.klines for r in good.collect()} == {1: [["1.10", "12345678901234567890", "2.50"]], 3: [], 4: []}
+    assert {r.response_id: r.klines for r in good.collect()} == {1: [["1.10", "12345678901234567890", "2.50"]], 3: [], 4: [],
+                                                                 5: [["a,4,b", 'c",1.50,\\', "1.50", "1E3"]]}
     assert [(r.response_id, r.reason) for r in rejects.collect()] == [(2, "body")]
 
 

@@ -53,6 +53,13 @@ def test_a_broken_replacement_loses_no_bar(spark, scratch, monkeypatch):
     assert again.read_log("bar_corrections", "id long").count() == 1
 
 
+def test_cleared_bars_stay_cleared_after_a_correction(spark, scratch):
+    store = seeded_store(spark, f"{scratch}/store")
+    assert upkeep.apply_corrected_bars(store, corrections(spark)).count() == 1
+    mt.clear_bars(store)
+    assert MarketStore(spark, store.location).read("ohlcv").count() == 0
+
+
 def test_dedupe_rewrites_only_months_with_copies(spark, scratch):
     store = seeded_store(spark, f"{scratch}/store")
     store.append(bars(spark, [bar_row(50, 1, dt.datetime(2024, 1, 1), 5), bar_row(51, 1, dt.datetime(2023, 5, 1), 5)]), "ohlcv")
