@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.staging import narrow, staged
+from marketframe.llm.staging import narrow, staged, unused
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: Pattern of each kind and an SQL test that a match ``m`` must pass. Possessive repeats keep Java's matcher from
@@ -63,13 +63,13 @@ def revealing_terms(docs: DataFrame, matches: DataFrame, least_docs: int, genera
 
     A term leaves ``-log2(share)`` bits of doubt about a value, where share is the
     part of the term's documents, with :data:`UNSEEN` more, that have it within
-    reach of the value. Pairs in fewer than ``least_docs`` documents are no evidence.
+    reach of the value. Documents with the same text count once. Pairs in fewer than ``least_docs`` documents are no evidence.
     """
     held = matches.where("value is not null")
-    near = (held.select("row", "value", F.explode(F.regexp_extract_all("around", F.lit(TERM), F.lit(0))).alias("term"))
-            .groupBy("value", "term").agg(F.countDistinct("row").alias("both")).where(f"both >= {least_docs}")
+    near = (held.select("digest", "value", F.explode(F.regexp_extract_all("around", F.lit(TERM), F.lit(0))).alias("term"))
+            .groupBy("value", "term").agg(F.countDistinct("digest").alias("both")).where(f"both >= {least_docs}")
             .groupBy("term").agg(F.max("both").alias("both")))
-    everywhere = _terms(docs).groupBy("term").agg(F.count("*").alias("n"))
+    everywhere = _terms(docs).select("term", "digest").distinct().groupBy("term").agg(F.count("*").alias("n"))
     bits = F.log2((F.col("n") + UNSEEN) / F.col("both"))
     return (near.join(everywhere, "term").where(bits <= generalise)
             .select("term", F.when(bits <= remove, "removed").otherwise("term").alias("action")))
@@ -77,7 +77,7 @@ def revealing_terms(docs: DataFrame, matches: DataFrame, least_docs: int, genera
 
 def _terms(docs: DataFrame) -> DataFrame:
     """Each document's distinct terms."""
-    return narrow(docs, "doc_id", "text").select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+    return narrow(docs, "doc_id", "text").select("doc_id", F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
 
 
 def find_personal_data(docs: DataFrame, least_docs: int = 1, generalise: float = 1.0, remove: float = 0.25) -> DataFrame:
@@ -110,13 +110,14 @@ def sanitise(docs: DataFrame, least_docs: int = 1, generalise: float = 1.0, remo
     Texts without spans, null ones included, stay as they are. ``n_chars``, where
     present, follows the new text.
     """
+    key, mark, spans = (unused(docs, name) for name in ("key", "mark", "spans"))
     found = (find_personal_data(docs, least_docs, generalise, remove).where("size(base) + size(added) > 0").dropDuplicates(["doc_id", "digest"])
-             .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.expr("array_sort(concat(base, added), (a, b) -> case when a.start <> b.start then cast(sign(a.start - b.start) as int) else cast(sign(a.end - b.end) as int) end)").alias("_spans")))
-    ends = "coalesce(array_max(transform(slice(_spans, 1, i), y -> y.end)), 0)"
+             .select(F.col("doc_id").alias(key), F.col("digest").alias(mark), F.expr("array_sort(concat(base, added), (a, b) -> case when a.start <> b.start then cast(sign(a.start - b.start) as int) else cast(sign(a.end - b.end) as int) end)").alias(spans)))
+    ends = f"coalesce(array_max(transform(slice({spans}, 1, i), y -> y.end)), 0)"
     piece = f"concat(substring(text, cast({ends} + 1 as int), cast(greatest(x.start - {ends}, 0) as int)), if(x.kind = 'removed', '', concat('[', x.kind, ']')))"
-    tail = "substring(text, cast(array_max(transform(_spans, y -> y.end)) + 1 as int))"
-    joined = docs.join(found, (docs["doc_id"] == found["_id"]) & (F.xxhash64(docs["text"]) == found["_digest"]), "left")
-    clean = joined.withColumn("text", F.expr(f"if(_spans is null, text, concat(array_join(transform(_spans, (x, i) -> {piece}), ''), {tail}))"))
+    tail = f"substring(text, cast(array_max(transform({spans}, y -> y.end)) + 1 as int))"
+    joined = docs.join(found, (docs["doc_id"] == found[key]) & (F.xxhash64(docs["text"]) == found[mark]), "left")
+    clean = joined.withColumn("text", F.expr(f"if({spans} is null, text, concat(array_join(transform({spans}, (x, i) -> {piece}), ''), {tail}))"))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        clean = clean.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return clean.select(*[F.col(f"`{c}`") for c in docs.columns])

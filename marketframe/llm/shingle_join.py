@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import textarrays as ta
 from marketframe.llm.components import connected_components
-from marketframe.llm.staging import narrow, passing, staged
+from marketframe.llm.staging import narrow, passing, staged, unused
 
 BUCKET_BITS = 20
 MOST_FREQUENT = 1 << 16
@@ -192,7 +192,14 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
 
 
 def one_per_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that name their component: one of each group of near-duplicates, all others as they are."""
+    """The documents that name their component: one of each group of near-duplicates, all others as they are.
+
+    Null and blank texts stay. Of rows with one ``doc_id`` and the same text, one
+    stays; rows that share a ``doc_id`` but differ in text stay or go together.
+    """
     classes = near_duplicate_classes(docs, words, percent)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = staged(classes.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept")
+    digest = unused(docs, "digest")
+    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi").select(docs.columns)
+    more = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest])
+    return once.union(more.select(docs.columns))

@@ -52,3 +52,11 @@ def passing() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
 def narrow(docs: DataFrame, *columns: str) -> DataFrame:
     """Only the named columns, so that others, whatever their names, cannot clash with an operator's own."""
     return docs.select(*[docs[c] for c in columns])
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -44,12 +44,12 @@ def test_base_spans_match_plain_python(spark):
 
 def test_revealing_terms_are_replaced(spark):
     """Names and addresses are made up for the test."""
-    rows = [(i, f"ask Quillon or The office: q@example.org, page {i}. Quillon", 0) for i in range(6)]
+    rows = [(i, f"ask Quillon or The office: q@example.org, page {i}. Quillon", 0) for i in range(7)]
     rows += [(10 + i, f"The weather {i} of Zanzibar", 0) for i in range(20)] + [(50, "Quillon wrote this. The end", 0), (51, None, None), rows[0]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     clean = {r.doc_id: r for r in disclosure.sanitise(docs).collect()}
     assert clean[0].text == "ask  or The office: [email], page 0. " and clean[0].n_chars == len(clean[0].text)
-    assert clean[50].text == " wrote this. The end" and clean[51].text is None and clean[10].text == rows[6][1]
+    assert clean[50].text == " wrote this. The end" and clean[51].text is None and clean[10].text == rows[7][1]
     assert disclosure.sanitise(docs).count() == len(rows)
     assert disclosure.sanitise(docs.limit(0)).count() == 0
 
@@ -59,3 +59,17 @@ def test_terms_near_rare_values_are_replaced(spark):
     rows = [(1, "Write to Quillon: q@example.org"), (2, "Call Marbeck, +1 555 010 9999"), (3, "Call Marbeck again: +1 555 010 9999"), (4, "Write or Call"), (5, "Write. Call"), (6, "Write and Call")]
     clean = dict(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert clean == dict(rows) | {1: "Write to [term]: [email]", 2: "Call , [phone]", 3: "Call  again: [phone]"}
+
+
+def test_copies_are_no_more_evidence(spark):
+    """The names and addresses are made up for this test."""
+    texts = ["Write to Zebulon at zeb@mail.example soon", "Zebulon went home"]
+    def actions(rows):
+        docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+        return {tuple(r) for r in disclosure.revealing_terms(docs, disclosure.base_matches(docs), 1, 2.0, 0.25).collect()}
+    assert actions(texts) == actions([texts[0]] * 9 + texts[1:]) != set()
+
+
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "ip 10.1.2.3 here", 5, 6, 7)], "doc_id long, text string, key int, mark int, spans int")
+    assert tuple(disclosure.sanitise(docs).first()) == (1, "ip [ip] here", 5, 6, 7)

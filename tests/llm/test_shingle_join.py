@@ -60,3 +60,9 @@ def test_empty_table_and_stage(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(4, text, "en"), (2, text, None), (9, text + " more", "en"), (7, None, None), (8, None, None)], docs.schema)
     assert sorted(r.doc_id for r in one_per_class(docs).collect()) == [2, 7, 8]
+
+
+def test_rows_delivered_twice_stay_once(spark):
+    rows = [(1, "one two three four five six seven", 1), (1, "one two three four five six seven", 1), (2, None, 2), (3, "", 3), (4, "one two three four five six seven", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    assert sorted(r.doc_id for r in one_per_class(docs).collect()) == [1, 2, 3]
