@@ -17,8 +17,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that an earlier document or line already holds."""
-    return line_dedup.without_repeated_lines(docs)
+    """Take out lines that an earlier document or line already holds; whole copies are left to the next stage."""
+    return line_dedup.without_repeated_lines(docs, keep_copies=True)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
