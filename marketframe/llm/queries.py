@@ -22,7 +22,7 @@ def tokenizer_file(name: str) -> bytes:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the lines that repeat an earlier line of the corpus exactly or within one edit."""
+    """Per document, the lines that repeat an earlier line of the corpus exactly or within a few edits."""
     return line_dedup.line_report(_table(spark, folder, "documents"))
 
 
