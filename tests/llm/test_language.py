@@ -2,6 +2,9 @@
 
 import os
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from marketframe.llm import language
 
@@ -38,3 +41,14 @@ def test_documents_table(spark, data_dir):
     found = language.identify(docs.where("doc_id % 4 = 2"), language.learn(docs.where("doc_id % 4 <> 2"))).where("length(text) > 50").collect()
     assert sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
     assert language.in_known_language(docs).count() >= 0.98 * docs.count()
+
+
+def test_scoring_takes_little_memory():
+    passages = ["the quick brown fox jumps over the lazy dog", "der schnelle braune Fuchs springt weit"]
+    model = language.fit(passages, ["en", "de"])
+    texts = pa.array([passages[i % 2] * 50 for i in range(2000)])
+    tracemalloc.start()
+    scores = model.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (scores.argmax(axis=1) == [1, 0] * 1000).all() and peak < 40e6
