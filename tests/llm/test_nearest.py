@@ -78,3 +78,14 @@ def test_few_vectors_over_many_partitions(spark):
     found = [(r.vec_id, r.score) for r in nearest(df, F.col("vec_id") == 1).orderBy("rank").collect()]
     spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert found == [(5, 13.0), (4, 10.0), (3, 9.0), (2, 6.0), (0, 2.0)]
+
+
+def test_recall_in_tight_groups(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((5, 64))[np.arange(3000) % 5] + 0.05 * rng.standard_normal((3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(df, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sum(len(own & set(exact(np.arange(3000), x, q)[0])) for q, own in found.items()) >= 0.95 * 20 * 60
