@@ -2,10 +2,16 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from marketframe.llm import shingle_join
+from marketframe.llm import textarrays as ta
 from marketframe.llm.shingle_join import near_duplicate_classes, one_per_class
+from marketframe.llm.staging import perhaps_in
 
 
 def brute(rows, words, percent):
@@ -66,3 +72,24 @@ def test_rows_delivered_twice_stay_once(spark):
     rows = [(1, "one two three four five six seven", 1), (1, "one two three four five six seven", 1), (2, None, 2), (3, "", 3), (4, "one two three four five six seven", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
     assert sorted(r.doc_id for r in one_per_class(docs).collect()) == [1, 2, 3]
+
+
+def test_little_memory_for_many_texts():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 300))) for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    for part in ta.slices(batch, "text", shingle_join.TEXT_BYTES):
+        shingle_join._ordered_sets(part, 3, np.zeros(0, np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
+def test_rows_that_may_be_wanted_stay_where_they_are(spark):
+    df = spark.range(0, 100_000, 1, 4).selectExpr("id doc_id", "cast(id as string) text")
+    found = perhaps_in(df, "doc_id", spark.range(0, 100_000, 100).toDF("wanted"))
+    assert found.columns == df.columns
+    assert found.where("doc_id % 100 = 0").count() == 1000
+    assert found.count() < 1100
+    assert found.rdd.getNumPartitions() == 4
