@@ -4,6 +4,7 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +52,17 @@ def test_files_hold_the_tokenizers_ids(spark, data_dir):
     assert sorted(map(tuple, ts.occurrences(stored, tokens[1]).collect())) == places
 
 
+def test_plain_words_go_straight_to_the_model():
+    content = tokenizer_file("word_bpe_49k.json")
+    rng = np.random.default_rng(4)
+    texts = [" ".join("".join(map(chr, rng.integers(97, 123, n))) for n in rng.integers(1, 30, 200)) for _ in range(20)]
+    tokenizer, encoder = Tokenizer.from_str(content.decode()), ts.WordEncoder(content)
+    encoder._tokenizer = None
+    ids, lengths = encoder.encode(pa.array(texts), 1)
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert ids.tolist() == sum(want, []) and lengths.tolist() == list(map(len, want))
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert ts.documents(staged(ts.shards(none, tokenizer_file("word_bpe_49k.json")), "shards")).count() == 0
