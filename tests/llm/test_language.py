@@ -52,3 +52,14 @@ def test_scoring_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (scores.argmax(axis=1) == [1, 0] * 1000).all() and peak < 40e6
+
+
+def test_fitting_takes_little_memory():
+    rng = random.Random(7)
+    passages = ["".join(rng.choices("abcdefghij klmnopqrst"[i % 2 * 10:][:11], k=1000)) for i in range(2000)]
+    tracemalloc.start()
+    model = language.fit(passages, ["aa", "bb"] * 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.weights) > 5000 and peak < 60e6
+    assert (model.scores(pa.array(passages[-100:])).argmax(axis=1) == [0, 1] * 50).all()
